@@ -82,8 +82,13 @@ def deliveries(raw: DataFrame, landed: DataFrame) -> DataFrame:
     files = bounded_broadcast(
         landed.select(F.col("file_path").alias("_file"), F.col("landed_at"))
     )
-    rows = raw.select(*OBSERVATION_KEY, "rate_percent", "source_file", "line_no").withColumns(
-        {"rate_percent_num": lenient_double("rate_percent"), "ordinal": extract_ordinal()}
+    rows = raw.select(
+        *OBSERVATION_KEY,
+        "rate_percent",
+        "source_file",
+        "line_no",
+        lenient_double("rate_percent").alias("rate_percent_num"),
+        extract_ordinal().alias("ordinal"),
     )
     return rows.join(files, rows["source_file"] == files["_file"], "left").drop("_file")
 

@@ -23,6 +23,13 @@ def grouped_count(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def rows_per_folder(raw: DataFrame) -> DataFrame:
+    """Rows per landed extract folder (year, month and version as text)."""
+    return raw.groupBy("extract_year", "extract_month", "version").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
 def check_row_types(dash: DataFrame) -> DataFrame:
     """Rows per geography_row_type."""
     return grouped_count(dash, ["geography_row_type"])

@@ -2,8 +2,9 @@
 
 Jobs write under the session's shared checkpoint folder (``spark.checkpoint.dir``), which a
 cluster points at storage every executor can reach. On a local master with no such folder set,
-a fresh folder is made and registered as the checkpoint folder; on a cluster a missing setting
-is an error, because a machine-local folder would be invisible to the other executors.
+a fresh folder is made and registered with ``SparkContext.setCheckpointDir``; on a cluster a
+missing setting is an error, because a machine-local folder would be invisible to the other
+executors.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ def work_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at storage shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="indicator-lake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
