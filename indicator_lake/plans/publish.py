@@ -67,20 +67,27 @@ def table_location(spark: SparkSession, table: str) -> str | None:
 
 
 def publish_swap(
-    df: DataFrame, table: str, base_location: str, inputs: list[str] | tuple[str, ...] = ()
+    df: DataFrame,
+    table: str,
+    base_location: str,
+    inputs: list[str] | tuple[str, ...] = (),
+    label: str = "snapshot",
 ) -> DataFrame:
     """Write ``df`` as a new snapshot folder under ``base_location``, then switch ``table`` to it.
 
     Returns the table as read back after the switch. Any failure before the switch leaves the
-    previous snapshot in place and readable, and is raised to the caller.
+    previous snapshot in place and readable, and is raised to the caller. ``label`` starts the
+    snapshot folder's name, so a caller can record which run produced a snapshot.
     """
     check_no_overlap(base_location, inputs)
     spark = df.sparkSession
-    snapshot = f"{base_location.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    snapshot = f"{base_location.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     _writer(df).mode("errorifexists").save(snapshot)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{snapshot}'")
     else:
-        spark.catalog.createTable(table, path=snapshot, source="parquet", schema=df.schema)
+        # Created with LOCATION rather than a path option: a path option would stay in the
+        # table's storage properties after SET LOCATION and keep the first snapshot readable.
+        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{snapshot}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
