@@ -1,0 +1,111 @@
+"""Reference SQL (DuckDB) for the comparisons built on the curated rows."""
+
+from indicator_lake.config import KEYS
+from indicator_lake.operators.rollups_sql import rollup_ctes
+
+_KEYS = ", ".join(KEYS)
+
+
+def _on(a: str, b: str, extra: tuple[str, ...] = ()) -> str:
+    return " AND ".join(f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in (*KEYS, *extra))
+
+
+def _ctes() -> str:
+    return f"""{rollup_ctes()},
+eligible AS (
+  SELECT * FROM curated WHERE dsrip_region IS NOT NULL AND geographic_area <> 'New York State'
+)"""
+
+
+REGION_VS_COMPARISON_GAP_SQL = f"""WITH {_ctes()}
+SELECT {', '.join('r.' + k for k in KEYS)}, r.dsrip_region, r.rate_percent_num AS region_value,
+       c.rate_percent_num AS comparison_value, r.rate_percent_num - c.rate_percent_num AS gap
+FROM region_rows r LEFT JOIN comparison_rows c ON {_on('r', 'c')}"""
+
+COUNTY_VS_REGION_GAP_SQL = f"""WITH {_ctes()},
+area AS (
+  SELECT {_KEYS}, geographic_area, dsrip_region, avg(rate_percent_num) AS area_value
+  FROM eligible GROUP BY ALL
+)
+SELECT {', '.join('a.' + k for k in KEYS)}, a.geographic_area, a.dsrip_region, a.area_value,
+       r.rate_percent_num AS region_value, a.area_value - r.rate_percent_num AS gap
+FROM area a LEFT JOIN region_rows r ON {_on('a', 'r', ('dsrip_region',))}"""
+
+REGION_COUNTY_SPREAD_SQL = f"""WITH {_ctes()}
+SELECT {_KEYS}, dsrip_region, count(*) AS row_count, count(rate_percent_num) AS value_count,
+       min(rate_percent_num) AS min_value, max(rate_percent_num) AS max_value,
+       avg(rate_percent_num) AS mean_value
+FROM eligible GROUP BY ALL"""
+
+TOP_COUNTIES_BY_VALUE_SQL = f"""WITH {_ctes()},
+area AS (
+  SELECT {_KEYS}, geographic_area, avg(rate_percent_num) AS area_value FROM eligible GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_KEYS} ORDER BY area_value DESC, geographic_area ASC) AS r
+  FROM area WHERE area_value IS NOT NULL AND NOT isnan(area_value)
+)
+SELECT {_KEYS}, CAST(r AS INTEGER) AS rank, geographic_area, area_value FROM ranked WHERE r <= 3"""
+
+STATE_VS_COUNTY_MEAN_SQL = f"""WITH {_ctes()},
+keys AS (SELECT DISTINCT {_KEYS} FROM curated),
+state AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS v FROM curated
+  WHERE geographic_area = 'New York State' GROUP BY ALL
+),
+area AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS v FROM eligible
+  WHERE dsrip_region <> 'New York City' GROUP BY ALL
+)
+SELECT {', '.join('k.' + k for k in KEYS)}, s.v AS state_value, a.v AS area_mean,
+       c.rate_percent_num AS comparison_value
+FROM keys k
+LEFT JOIN state s ON {_on('k', 's')}
+LEFT JOIN area a ON {_on('k', 'a')}
+LEFT JOIN comparison_rows c ON {_on('k', 'c')}"""
+
+
+def _weighted_ctes() -> str:
+    return f"""{_ctes()},
+latest_vintage AS (
+  SELECT geographic_area, data_year, max(vintage) AS vintage FROM area_population
+  WHERE population IS NOT NULL GROUP BY ALL
+),
+weights AS (
+  SELECT p.geographic_area, p.data_year, avg(CAST(p.population AS DOUBLE)) AS weight
+  FROM area_population p JOIN latest_vintage l
+    ON p.geographic_area = l.geographic_area AND p.data_year = l.data_year AND p.vintage = l.vintage
+  WHERE p.population IS NOT NULL GROUP BY ALL
+),
+weighted AS (
+  SELECT e.*, CASE WHEN e.rate_percent_num IS NOT NULL THEN w.weight END AS w
+  FROM eligible e LEFT JOIN weights w
+    ON e.geographic_area = w.geographic_area AND e.data_year_num = w.data_year
+)"""
+
+
+def _weighted_select(group: str, where: str = "") -> str:
+    return f"""WITH {_weighted_ctes()}
+SELECT {group}, sum(w * rate_percent_num) / sum(w) AS weighted_value, count(w) AS weighted_rows,
+       sum(w) AS population
+FROM weighted {where} GROUP BY ALL"""
+
+
+WEIGHTED_REGION_RATE_SQL = _weighted_select(f"{_KEYS}, dsrip_region")
+
+WEIGHTED_STATE_COMPARISON_SQL = _weighted_select(_KEYS, "WHERE dsrip_region <> 'New York City'")
+
+TREND_SLOPE_SQL = f"""WITH {rollup_ctes()},
+points AS (
+  SELECT indicator_title, data_year_num, (geographic_area || ' - ' || data_year_period_type) AS series_name,
+         avg(rate_percent_num) AS value
+  FROM dashboard GROUP BY ALL
+),
+finite AS (
+  SELECT * FROM points
+  WHERE data_year_num IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+)
+SELECT indicator_title, series_name, count(*) AS point_count, min(data_year_num) AS first_year,
+       max(data_year_num) AS last_year, regr_slope(value, data_year_num) AS slope,
+       regr_intercept(value, data_year_num) AS intercept
+FROM finite GROUP BY ALL HAVING count(DISTINCT data_year_num) >= 2"""

@@ -47,22 +47,35 @@ FROM (SELECT *, data_year_title LIKE '%-%' AS _rng, {lo} AS _lo, {hi} AS _hi,
       FROM {source})"""
 
 
-def curated_ctes(raw: str = "indicator_observations") -> str:
-    """CTEs ``latest`` (newest extract's raw rows, 15 columns) and ``curated`` (18 columns)."""
-    return f"""
-latest AS (
-  SELECT * FROM {raw}
-  WHERE {ORDINAL_SQL} = (SELECT max({ORDINAL_SQL}) FROM {raw})
-),
-curated_base AS (
+def curated_select_sql(source: str, extra: tuple[str, ...] = ()) -> str:
+    """SELECT of the 18 curated columns (and ``extra`` raw columns) over the relation ``source``."""
+    extras = "".join(f", l.{c}" for c in extra)
+    base = f"""
   SELECT l.geographic_area, l.topic_area, l.indicator_title, l.year_type, l.data_year_title,
          l.numerator, l.measurement, l.rate_percent, l.data_source, l.data_notes,
          l.extract_year, l.extract_month, l.version,
          coalesce(m.dsrip_region, l.geographic_area) AS dsrip_region,
-         {number_sql('l.rate_percent')} AS rate_percent_num
-  FROM latest l LEFT JOIN area_region_map m ON l.geographic_area = m.geographic_area
-),
-curated AS ({period_select_sql('curated_base')})"""
+         {number_sql('l.rate_percent')} AS rate_percent_num{extras}
+  FROM {source} l LEFT JOIN area_region_map m ON l.geographic_area = m.geographic_area"""
+    periods = period_select_sql(f"({base})")
+    cols = (
+        "geographic_area, topic_area, indicator_title, year_type, data_year_title, numerator, "
+        "measurement, rate_percent, data_source, data_notes, extract_year, extract_month, version, "
+        "dsrip_region, rate_percent_num, data_year_num, data_year_span, data_year_period_type"
+    )
+    return f"SELECT {cols}{''.join(', ' + c for c in extra)} FROM ({periods})"
+
+
+def latest_sql(raw: str) -> str:
+    """Rows of ``raw`` whose extract ordinal is the greatest over ``raw``."""
+    return f"SELECT * FROM {raw} WHERE {ORDINAL_SQL} = (SELECT max({ORDINAL_SQL}) FROM {raw})"
+
+
+def curated_ctes(raw: str = "indicator_observations") -> str:
+    """CTEs ``latest`` (newest extract's raw rows, 15 columns) and ``curated`` (18 columns)."""
+    return f"""
+latest AS ({latest_sql(raw)}),
+curated AS ({curated_select_sql('latest')})"""
 
 
 CURATED_METRICS_SQL = f"WITH {curated_ctes()} SELECT * FROM curated"
@@ -75,3 +88,5 @@ WITH titles AS (
 )
 SELECT data_year_title, data_year_num, data_year_span, data_year_period_type, row_count
 FROM ({period_select_sql('titles')})"""
+
+ALL_EXTRACTS_CURATED_SQL = curated_select_sql("indicator_observations", ("source_file", "line_no"))

@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB) for the validation queries, over the dashboard and curated rows."""
+
+from indicator_lake.operators.rollups_sql import rollup_ctes
+
+CHECK_ROW_TYPES_SQL = f"""WITH {rollup_ctes()}
+SELECT geography_row_type, count(*) AS row_count FROM dashboard
+GROUP BY geography_row_type ORDER BY geography_row_type NULLS LAST"""
+
+CHECK_LATEST_EXTRACT_SQL = f"""WITH {rollup_ctes()}
+SELECT extract_year, extract_month, count(*) AS row_count FROM curated
+GROUP BY extract_year, extract_month ORDER BY extract_year NULLS LAST, extract_month NULLS LAST"""
+
+CHECK_GEOGRAPHIES_SQL = f"""WITH {rollup_ctes()}
+SELECT DISTINCT geographic_area, geography_row_type FROM dashboard"""
+
+CHECK_COMPARISON_ROW_SQL = f"""WITH {rollup_ctes()}
+SELECT DISTINCT geographic_area, geography_row_type FROM dashboard
+WHERE geographic_area = 'New York State (excluding NYC)'"""

@@ -1,0 +1,98 @@
+"""Reference SQL (DuckDB) for the dashboard views.
+
+The series name uses ``||``, which is NULL when a part is NULL, as the dashboard's series are.
+"""
+
+from indicator_lake.config import KEYS
+from indicator_lake.operators.rollups_sql import rollup_ctes
+
+SERIES_SQL = "(geographic_area || ' - ' || data_year_period_type)"
+
+FILTER_GEOGRAPHIES_SQL = (
+    "'New York State', 'New York City', 'New York State (excluding NYC)', 'Lakeshore'"
+)
+
+
+def _views_ctes() -> str:
+    return f"""{rollup_ctes()},
+first_indicator AS (
+  SELECT * FROM dashboard WHERE indicator_title = (SELECT min(indicator_title) FROM dashboard)
+),
+filtered AS (SELECT * FROM first_indicator WHERE geographic_area IN ({FILTER_GEOGRAPHIES_SQL})),
+points AS (
+  SELECT indicator_title, data_year_num, {SERIES_SQL} AS series_name,
+         avg(rate_percent_num) AS value, count(*) AS point_rows
+  FROM dashboard GROUP BY ALL
+)"""
+
+
+DASHBOARD_FILTER_SQL = f"WITH {_views_ctes()} SELECT * FROM filtered"
+
+TREND_SERIES_SQL = f"""WITH {_views_ctes()}
+SELECT data_year_num, {SERIES_SQL} AS series_name, avg(rate_percent_num) AS value
+FROM first_indicator GROUP BY ALL"""
+
+DETAIL_ROWS_SQL = f"""WITH {_views_ctes()}
+SELECT indicator_title, geographic_area, data_year_title, measurement, rate_percent,
+       rate_percent_num, data_source, data_notes, geography_row_type
+FROM filtered"""
+
+SERIES_CATALOG_SQL = f"""WITH {_views_ctes()}
+SELECT indicator_title, {SERIES_SQL} AS series_name, count(DISTINCT data_year_num) AS year_count,
+       count(rate_percent_num) AS value_count, count(*) AS row_count
+FROM dashboard GROUP BY ALL"""
+
+CONTROL_OPTIONS_SQL = f"""WITH {_views_ctes()}
+SELECT 'topic_area' AS control, topic_area AS option, count(*) AS row_count FROM dashboard GROUP BY ALL
+UNION ALL SELECT 'indicator_title', indicator_title, count(*) FROM dashboard GROUP BY ALL
+UNION ALL SELECT 'geographic_area', geographic_area, count(*) FROM dashboard GROUP BY ALL
+UNION ALL SELECT 'data_year_period_type', data_year_period_type, count(*) FROM dashboard GROUP BY ALL"""
+
+TREND_ALL_INDICATORS_SQL = f"WITH {_views_ctes()} SELECT * FROM points"
+
+SERIES_LATEST_VALUE_SQL = f"""WITH {_views_ctes()}
+SELECT indicator_title, series_name, max(data_year_num) AS latest_year,
+       arg_max(value, data_year_num) AS value
+FROM points WHERE data_year_num IS NOT NULL AND value IS NOT NULL GROUP BY ALL"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""WITH {_views_ctes()},
+usable AS (SELECT * FROM points WHERE data_year_num IS NOT NULL AND value IS NOT NULL)
+SELECT indicator_title, series_name, data_year_num, value,
+       lag(data_year_num) OVER w AS previous_year, lag(value) OVER w AS previous_value,
+       value - lag(value) OVER w AS change
+FROM usable WINDOW w AS (PARTITION BY indicator_title, series_name ORDER BY data_year_num)"""
+
+_KEYS = ", ".join(KEYS)
+_ON = " AND ".join(f"a.{k} IS NOT DISTINCT FROM o.{k}" for k in KEYS)
+
+GEOGRAPHY_REPORT_CARD_SQL = f"""WITH {_views_ctes()},
+area AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS area_value FROM dashboard
+  WHERE geography_row_type = 'source_geography' AND geographic_area = 'Tessaly County'
+  GROUP BY ALL
+),
+area_region AS (
+  SELECT min(dsrip_region) AS region FROM dashboard
+  WHERE geography_row_type = 'source_geography' AND geographic_area = 'Tessaly County'
+),
+region AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS v FROM dashboard
+  WHERE geography_row_type = 'dsrip_region_average'
+    AND dsrip_region = (SELECT region FROM area_region)
+  GROUP BY ALL
+),
+comparison AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS v FROM dashboard
+  WHERE geography_row_type = 'state_excluding_nyc_average' GROUP BY ALL
+),
+state AS (
+  SELECT {_KEYS}, avg(rate_percent_num) AS v FROM dashboard
+  WHERE geography_row_type = 'source_geography' AND geographic_area = 'New York State'
+  GROUP BY ALL
+)
+SELECT {', '.join('a.' + k for k in KEYS)}, a.area_value, r.v AS region_value,
+       c.v AS comparison_value, s.v AS state_value
+FROM area a
+LEFT JOIN region r ON {_ON.replace('o.', 'r.')}
+LEFT JOIN comparison c ON {_ON.replace('o.', 'c.')}
+LEFT JOIN state s ON {_ON.replace('o.', 's.')}"""
