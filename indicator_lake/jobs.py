@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_lake.config import DEFAULT_LABELS
-from indicator_lake.operators import analytics, history, landing, quality, robust
+from indicator_lake.operators import (
+    analytics,
+    anomalies,
+    forecast,
+    history,
+    imputation,
+    landing,
+    profiles,
+    quality,
+    robust,
+)
 from indicator_lake.operators.curate import curate, latest_extract
 from indicator_lake.operators.rollups import dashboard, region_average, state_comparison_average
 from indicator_lake.plans import checks, views
@@ -223,6 +233,31 @@ def robust_region_average(spark: SparkSession, table_dir: str) -> DataFrame:
     return robust.robust_region_average(curated_rows(spark, table_dir))
 
 
+# --- Estimates, forecasts, flags and peer groups ---------------------------------------------
+
+
+def value_anomaly_flags(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every numeric value of the newest extract with its history, region and state z-scores."""
+    return anomalies.value_anomaly_flags(curated_rows(spark, table_dir))
+
+
+def suppressed_value_imputation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimates, marked as such, for the newest extract's rows without a numeric value."""
+    return imputation.suppressed_value_imputation(
+        curated_rows(spark, table_dir), tables.area_population(spark, table_dir)
+    )
+
+
+def rate_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Next-year forecast of every trend-chart series."""
+    return forecast.rate_forecast(trend_all_indicators(spark, table_dir))
+
+
+def county_profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Peer groups of areas with similar profiles over all figures of the newest extract."""
+    return profiles.county_profile_clusters(curated_rows(spark, table_dir))
+
+
 # --- Quality --------------------------------------------------------------------------------
 
 
