@@ -36,7 +36,7 @@ def rate_forecast(points: DataFrame, z: float = Z_95) -> DataFrame:
             F.count_distinct(year).alias("year_count"),
             F.min(year).alias("first_year"),
             F.max(year).alias("last_year"),
-            F.max_by(v, year).alias("last_value"),
+            F.max_by(v, F.struct(year, v)).alias("last_value"),
             F.regr_slope(v, x).alias("slope"),
             F.regr_intercept(v, x).alias("intercept"),
             F.regr_sxx(v, x).alias("_sxx"),
