@@ -2,8 +2,11 @@
 
 The newest extract is chosen over the whole raw table by numeric ``year * 100 + month``. Every
 version and month spelling of that month is kept (a re-delivery under month ``3`` joins
-``03``). The maximum is a scalar subquery over the two folder columns, so on a folder-
-partitioned source the main scan is pruned to the newest folders before any file is read.
+``03``). The ordinal is computed once per distinct folder-value pair, not once per row: the
+two folder columns are reduced by a partial (map-side) aggregation to one row per landed
+folder, and the rows of the newest folders are kept by a broadcast left-semi join on the folder
+columns. On a folder-partitioned source that join prunes the main scan to the newest folders
+(dynamic partition pruning) before any data file is read.
 
 The lookup join matches the exact area text. A repeated lookup key repeats the row, and an
 area with no match becomes its own region; both are reported by the quality jobs rather than
@@ -14,20 +17,50 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from indicator_lake.functions import extract_ordinal, lenient_double, period_columns
 from indicator_lake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
 
+# The folder values that name an extract; the ordinal raises when either is NULL, so an equality
+# join on them loses no row.
+EXTRACT_KEY = ("extract_year", "extract_month")
+
+
+def extract_folders(raw: DataFrame) -> DataFrame:
+    """One row per distinct folder-value pair of ``raw``, with its ordinal and the newest one.
+
+    Raises on bad folder values. The comparison with the newest ordinal goes through a window
+    over the per-folder rows (one per landed folder, a few hundred at most), which keeps the
+    optimizer from pushing the ordinal below the aggregation and evaluating it on every row.
+    """
+    return (
+        raw.select(*EXTRACT_KEY)
+        .distinct()
+        .withColumn("ordinal", extract_ordinal())
+        .withColumn("newest", F.max("ordinal").over(Window.partitionBy()))
+    )
+
+
 def max_extract(raw: DataFrame) -> Column:
     """The greatest extract ordinal of ``raw`` as a scalar-subquery Column."""
-    return raw.select(extract_ordinal().alias("ordinal")).agg(F.max("ordinal")).scalar()
+    return extract_folders(raw).agg(F.max("newest")).scalar()
+
+
+def latest_folders(raw: DataFrame) -> DataFrame:
+    """The folder-value pairs (every spelling) of the newest extract of ``raw``."""
+    return extract_folders(raw).where(F.col("ordinal") == F.col("newest")).select(*EXTRACT_KEY)
 
 
 def latest_extract(raw: DataFrame) -> DataFrame:
     """Rows of ``raw`` whose extract ordinal equals the greatest one; raises on bad folders."""
-    return raw.where(extract_ordinal() == max_extract(raw))
+    # The broadcast side holds the spellings of one extract month, a handful of rows at most:
+    # it is bounded by the folders landed for a single month, whatever the data volume.
+    newest = F.broadcast(latest_folders(raw).toDF(*[f"_newest_{c}" for c in EXTRACT_KEY]))
+    on = [raw[c] == newest[f"_newest_{c}"] for c in EXTRACT_KEY]
+    return raw.join(newest, on, "left_semi")
 
 
 def attach_region(rows: DataFrame, lookup: DataFrame, broadcast_check: bool = True) -> DataFrame:

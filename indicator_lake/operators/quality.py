@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from indicator_lake.config import DEFAULT_LABELS, FOLDER_COLUMNS, Labels
 from indicator_lake.functions import extract_ordinal, lenient_double, period_columns
-from indicator_lake.operators.curate import latest_extract
+from indicator_lake.operators.curate import latest_extract, max_extract
 from indicator_lake.sources.dimensions import bounded_broadcast
 
 
@@ -187,7 +187,7 @@ def prepublish_quality_report(
         F.count(F.when(unparsed_value(), 1)).alias("unparsed_value"),
     )
     dup_keys = duplicate_mapping_keys(lookup).agg(F.count(F.lit(1)).alias("duplicate_lookup_key"))
-    newest_ordinal = raw.select(extract_ordinal().alias("o")).agg(F.max("o")).scalar()
+    newest_ordinal = max_extract(raw)
     split = (
         extract_version_conflicts(raw)
         .where(F.col("ordinal") == newest_ordinal)
