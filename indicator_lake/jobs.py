@@ -41,10 +41,12 @@ FILTER_GEOGRAPHIES = (
 
 
 def _raw(spark: SparkSession, table_dir: str, lineage: bool = False) -> DataFrame:
+    """The raw extract lines of the folder, with lineage columns when asked for."""
     return tables.raw_observations(spark, table_dir, lineage)
 
 
 def _lookup(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The area-to-region lookup of the folder."""
     return tables.region_lookup(spark, table_dir)
 
 
@@ -77,18 +79,22 @@ def dashboard_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def latest_extract_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Raw rows (with lineage) of the newest extract, chosen by numeric year and month."""
     return latest_extract(_raw(spark, table_dir, lineage=True))
 
 
 def period_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed period fields of every raw row, derived exactly as the curate job derives them."""
     return quality.period_fields(_raw(spark, table_dir))
 
 
 def region_average_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One average row per region, indicator, period and extract, shaped like dashboard rows."""
     return region_average(curated_rows(spark, table_dir))
 
 
 def state_comparison_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The statewide comparison rows: the mean of region means outside the city's region."""
     return state_comparison_average(curated_rows(spark, table_dir))
 
 
@@ -96,18 +102,22 @@ def state_comparison_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def check_row_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Dashboard rows per row type, showing that source, region and comparison rows exist."""
     return checks.check_row_types(dashboard_rows(spark, table_dir))
 
 
 def check_latest_extract(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Curated rows per extract year and month, showing that only the newest extract survived."""
     return checks.check_latest_extract(curated_rows(spark, table_dir))
 
 
 def check_geographies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct selectable geographies of the dashboard with the row type each comes from."""
     return checks.check_geographies(dashboard_rows(spark, table_dir))
 
 
 def check_comparison_row(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The statewide comparison geography as found in the dashboard table."""
     return checks.check_comparison_row(dashboard_rows(spark, table_dir))
 
 
@@ -115,6 +125,7 @@ def check_comparison_row(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, table_dir: str, geographies=FILTER_GEOGRAPHIES) -> DataFrame:
+    """Dashboard rows of the first indicator, limited to the given geographies when any."""
     dash = dashboard_rows(spark, table_dir)
     return views.dashboard_filter(
         dash, indicator=views.first_indicator(dash), geographies=geographies
@@ -151,30 +162,37 @@ def year_series_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def detail_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Detail table of the first indicator: values, notes and metadata of the filtered rows."""
     return views.detail_rows(_filtered(spark, table_dir))
 
 
 def series_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every indicator's drawable series with the years each covers."""
     return views.series_catalog(dashboard_rows(spark, table_dir))
 
 
 def control_options(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Choices of each dashboard control with the number of rows each selects."""
     return views.control_options(dashboard_rows(spark, table_dir))
 
 
 def trend_all_indicators(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Line-chart points of every indicator: mean value per indicator, year and series."""
     return views.trend_all_indicators(dashboard_rows(spark, table_dir))
 
 
 def series_latest_value(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Most recent year and its mean value for every indicator and series."""
     return views.series_latest_value(trend_all_indicators(spark, table_dir))
 
 
 def year_over_year_change(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Change of every series' mean value from its previous reported year."""
     return views.year_over_year_change(trend_all_indicators(spark, table_dir))
 
 
 def geography_report_card(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One area's latest values beside its region, the comparison row and the state total."""
     return views.geography_report_card(dashboard_rows(spark, table_dir), REPORT_CARD_AREA)
 
 
@@ -182,54 +200,66 @@ def geography_report_card(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def region_vs_comparison_gap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each region against the statewide comparison, newest extract."""
     return analytics.region_vs_comparison_gap(curated_rows(spark, table_dir))
 
 
 def county_vs_region_gap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each area's value beside its region's average and the difference, newest extract."""
     return analytics.county_vs_region_gap(curated_rows(spark, table_dir))
 
 
 def region_county_spread(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Spread of each region's area values around its average, newest extract."""
     return analytics.region_county_spread(curated_rows(spark, table_dir))
 
 
 def top_counties_by_value(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The three areas with the highest value per indicator and period, newest extract."""
     return analytics.top_areas_by_value(curated_rows(spark, table_dir), 3)
 
 
 def state_vs_county_mean(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Delivered state total beside the plain area mean and the mean of region means."""
     return analytics.state_vs_area_mean(curated_rows(spark, table_dir))
 
 
 def weighted_region_rate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Population-weighted region rates per indicator, period and extract."""
     return analytics.weighted_region_rate(
         curated_rows(spark, table_dir), tables.area_population(spark, table_dir)
     )
 
 
 def weighted_state_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Population-weighted statewide rate outside the city's region."""
     return analytics.weighted_state_comparison(
         curated_rows(spark, table_dir), tables.area_population(spark, table_dir)
     )
 
 
 def approx_region_median(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate median area value per region, indicator, period and extract."""
     return analytics.approx_region_median(curated_rows(spark, table_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate quartiles of area values per indicator and period type, newest extract."""
     return analytics.approx_value_quantiles(curated_rows(spark, table_dir))
 
 
 def approx_distinct_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct area and period pairs ever delivered, per indicator."""
     return analytics.approx_distinct_observations(_raw(spark, table_dir))
 
 
 def trend_slope(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Least-squares yearly slope of every indicator's mean-value series."""
     return analytics.trend_slope(trend_all_indicators(spark, table_dir))
 
 
 def robust_region_average(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Region averages after iteratively trimming values far from the rest."""
     return robust.robust_region_average(curated_rows(spark, table_dir))
 
 
@@ -262,10 +292,12 @@ def county_profile_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def malformed_period_titles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Period titles of the newest extract whose derived year or span cannot be right."""
     return quality.malformed_period_titles(_raw(spark, table_dir))
 
 
 def unparseable_values(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Value texts of the newest extract that do not read as numbers."""
     return quality.unparseable_values(_raw(spark, table_dir))
 
 
@@ -286,36 +318,44 @@ def quarantine_invalid_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def suppression_rate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of missing, suppressed or unreadable values per indicator and area."""
     return quality.suppression_rate(curated_rows(spark, table_dir))
 
 
 def indicator_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Areas and periods with a usable value, per indicator of the newest extract."""
     return quality.indicator_coverage(curated_rows(spark, table_dir))
 
 
 def curated_row_reconcile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Newest raw row count against curated row count, explained by lookup matches."""
     return quality.curated_row_reconcile(
         _raw(spark, table_dir), _lookup(spark, table_dir), curated_rows(spark, table_dir)
     )
 
 
 def extract_row_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows and files per extract folder, with its ordinal and whether it is the newest."""
     return quality.extract_row_counts(_raw(spark, table_dir, lineage=True))
 
 
 def extract_version_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Extract months that arrived under more than one folder."""
     return quality.extract_version_conflicts(_raw(spark, table_dir))
 
 
 def duplicate_mapping_keys(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lookup keys listed more than once."""
     return quality.duplicate_mapping_keys(_lookup(spark, table_dir))
 
 
 def unmapped_geographies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Areas of the newest extract that match no lookup key."""
     return quality.unmapped_geographies(_raw(spark, table_dir), _lookup(spark, table_dir))
 
 
 def region_membership_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per lookup region: listed areas and how many report in the newest extract."""
     return quality.region_membership_summary(_raw(spark, table_dir), _lookup(spark, table_dir))
 
 
@@ -323,14 +363,17 @@ def region_membership_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def late_file_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Data files landed for an extract after files of a newer extract had landed."""
     return landing.late_file_report(tables.landed_files(spark, table_dir))
 
 
 def extract_file_completeness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every landed extract folder: files, bytes, landing window and ready marker."""
     return landing.extract_file_completeness(tables.landed_files(spark, table_dir))
 
 
 def latest_ready_extract_curate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Curated rows of the newest extract whose folder is marked ready."""
     return landing.latest_ready_extract_curate(
         _raw(spark, table_dir), _lookup(spark, table_dir), tables.landed_files(spark, table_dir)
     )
@@ -343,10 +386,12 @@ def all_extracts_curated(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def extract_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Newest extract against the one before: observations added, removed, changed or the same."""
     return history.extract_revision_diff(_raw(spark, table_dir))
 
 
 def value_revision_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per observation over all extracts: how long it was delivered, how often it changed."""
     return history.value_revision_history(_raw(spark, table_dir))
 
 
