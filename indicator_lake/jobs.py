@@ -27,7 +27,7 @@ from indicator_lake.operators.rollups import dashboard, region_average, state_co
 from indicator_lake.plans import checks, views
 from indicator_lake.plans.publish import publish_overwrite
 from indicator_lake.sources import tables
-from indicator_lake.workspace import fresh_dir, fresh_name
+from indicator_lake.workspace import fresh_dir, fresh_name, work_root
 
 # Area of the report-card job and geographies of the dashboard-filter job: a county, the state
 # total, the city row, the comparison row and a region.
@@ -145,20 +145,22 @@ def trend_series(spark: SparkSession, table_dir: str) -> DataFrame:
 def year_series_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pivot of the first indicator: years as rows, its series as columns.
 
-    The series list comes from the series catalog of that indicator, a few hundred names at
-    most, and fixes the pivot's columns.
+    The trend points of that indicator (one row per year and series, a few thousand at most)
+    are computed once and checkpointed to the shared folder; the series names, which fix the
+    pivot's columns, and the pivot itself are both read from them, so the dashboard plan runs
+    once.
     """
-    rows = _filtered(spark, table_dir, geographies=None)
+    work_root(spark)
+    points = views.trend_series(_filtered(spark, table_dir, geographies=None)).checkpoint()
     series = [
         r["series_name"]
-        for r in views.with_series(rows)
-        .where(F.col("series_name").isNotNull())
+        for r in points.where(F.col("series_name").isNotNull())
         .select("series_name")
         .distinct()
         .orderBy("series_name")
         .collect()
     ]
-    return views.year_series_pivot(rows, series)
+    return views.pivot_points(points, series)
 
 
 def detail_rows(spark: SparkSession, table_dir: str) -> DataFrame:

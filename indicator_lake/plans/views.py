@@ -97,6 +97,15 @@ def year_series_pivot(rows: DataFrame, series: list[str]) -> DataFrame:
     )
 
 
+def pivot_points(points: DataFrame, series: list[str]) -> DataFrame:
+    """Trend points (one per year and series) pivoted to years as rows, one column per series.
+
+    Each cell holds the single point of its year and series, so the result equals
+    ``year_series_pivot`` of the rows the points were computed from.
+    """
+    return points.groupBy("data_year_num").pivot("series_name", series).agg(F.first("value"))
+
+
 def detail_rows(rows: DataFrame) -> DataFrame:
     """Detail table: delivered text, value, source, notes and row type of each row."""
     return rows.select(*DETAIL_COLUMNS)

@@ -15,6 +15,7 @@ import pytest
 from indicator_lake import jobs
 from indicator_lake.config import DEFAULT_LABELS, KEYS
 from indicator_lake.operators import robust
+from indicator_lake.plans import views
 from indicator_lake.sources import tables
 
 REGION_GROUP = (*KEYS, "dsrip_region")
@@ -150,3 +151,24 @@ def test_year_series_pivot_matches_trend_points(spark, request, folder):
             assert got is None
         else:
             assert got == pytest.approx(p.value, nan_ok=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_year_series_pivot_equals_direct_pivot_of_rows(spark, request, folder):
+    table_dir = request.getfixturevalue(folder)
+    got = jobs.year_series_pivot(spark, table_dir)
+    dash = jobs.dashboard_rows(spark, table_dir)
+    rows = views.dashboard_filter(dash, indicator=views.first_indicator(dash))
+    series = got.columns[1:]
+    want = views.year_series_pivot(rows, series)
+    assert want.columns == got.columns
+    got_rows = {r.data_year_num: r for r in got.collect()}
+    want_rows = {r.data_year_num: r for r in want.collect()}
+    assert got_rows.keys() == want_rows.keys()
+    for year, w in want_rows.items():
+        g = got_rows[year]
+        for s in series:
+            if w[s] is None:
+                assert g[s] is None
+            else:
+                assert g[s] == pytest.approx(w[s], nan_ok=True)
