@@ -55,9 +55,21 @@ def curated_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return curate(_raw(spark, table_dir), _lookup(spark, table_dir))
 
 
+def curated_once(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated rows, computed once and checkpointed to the shared folder.
+
+    For jobs that read the curated rows several times (the dashboard reads them for source,
+    region and comparison rows; the estimate jobs join them with themselves): every read then
+    scans the newest extract's curated rows instead of the whole raw table again, and a lost
+    executor recomputes from the checkpoint rather than from the raw scan.
+    """
+    work_root(spark)
+    return curated_rows(spark, table_dir).checkpoint()
+
+
 def dashboard_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The dashboard rows as a lazy plan (nothing written)."""
-    return dashboard(curated_rows(spark, table_dir))
+    """The dashboard rows, built over the curated rows computed once (see ``curated_once``)."""
+    return dashboard(curated_once(spark, table_dir))
 
 
 # --- Curate and publish ---------------------------------------------------------------------
@@ -270,13 +282,13 @@ def robust_region_average(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def value_anomaly_flags(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every numeric value of the newest extract with its history, region and state z-scores."""
-    return anomalies.value_anomaly_flags(curated_rows(spark, table_dir))
+    return anomalies.value_anomaly_flags(curated_once(spark, table_dir))
 
 
 def suppressed_value_imputation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimates, marked as such, for the newest extract's rows without a numeric value."""
     return imputation.suppressed_value_imputation(
-        curated_rows(spark, table_dir), tables.area_population(spark, table_dir)
+        curated_once(spark, table_dir), tables.area_population(spark, table_dir)
     )
 
 
