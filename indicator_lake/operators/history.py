@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from indicator_lake.config import OBSERVATION_KEY
 from indicator_lake.functions import extract_ordinal, lenient_double
-from indicator_lake.operators.curate import curate_rows
+from indicator_lake.operators.curate import curate_rows, extract_folders
 from indicator_lake.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
@@ -25,16 +26,28 @@ def all_extracts_curated(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 def extract_revision_diff(raw: DataFrame) -> DataFrame:
     """Observations of the newest and the previous extract classified as added, removed,
     changed or the same; repeated rows and versions of one month are averaged."""
-    with_ord = raw.select(
-        *OBSERVATION_KEY, "rate_percent", extract_ordinal().alias("ordinal")
+    # Rank the landed folders by ordinal (one row per folder, so the window is cheap) and keep
+    # the folders of the newest and the previous extract month; a broadcast join tags raw rows
+    # with the extract they belong to, and drops all other rows, without an ordinal per row.
+    folders = extract_folders(raw)
+    rank = F.dense_rank().over(Window.orderBy(F.desc("ordinal")))
+    pair = (
+        folders.withColumn("_rank", rank)
+        .where(F.col("_rank") <= 2)
+        .select(
+            F.col("extract_year").alias("_y"),
+            F.col("extract_month").alias("_m"),
+            (F.col("_rank") == 1).alias("_is_new"),
+        )
     )
-    newest = with_ord.agg(F.max("ordinal")).scalar()
-    previous = with_ord.where(F.col("ordinal") < newest).agg(F.max("ordinal")).scalar()
+    tagged = raw.join(
+        F.broadcast(pair),
+        (raw["extract_year"] == pair["_y"]) & (raw["extract_month"] == pair["_m"]),
+    ).select(*OBSERVATION_KEY, "rate_percent", "_is_new")
     v = lenient_double("rate_percent")
-    is_new, is_old = F.col("ordinal") == newest, F.col("ordinal") == previous
+    is_new, is_old = F.col("_is_new"), ~F.col("_is_new")
     per_key = (
-        with_ord.where(is_new | is_old)
-        .groupBy(*OBSERVATION_KEY)
+        tagged.groupBy(*OBSERVATION_KEY)
         .agg(
             F.avg(F.when(is_old, v)).alias("old_value"),
             F.avg(F.when(is_new, v)).alias("new_value"),
