@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OWNED_HASHES = 1 << 20
+BROADCAST_BITS = 1 << 28
 _U = np.uint64
 
 
@@ -52,7 +53,8 @@ def with_replies(packets: DataFrame, total: int) -> DataFrame:
 
     ``packets`` is a stored table with ``packet`` (a unique number) and ``hashes`` (the sorted
     distinct unsigned 64-bit hashes, little-endian). ``total`` is about the number of hashes of
-    all packets and sets how many owners share the work.
+    all packets: it sets how many owners share the work, and whether the replies, a bit for each
+    hash, are small enough to be broadcast.
     """
     owners = max(1, -(-total // OWNED_HASHES))
     share = -(-(1 << 64) // owners)
@@ -88,7 +90,7 @@ def with_replies(packets: DataFrame, total: int) -> DataFrame:
         .groupBy("packet")
         .agg(F.sort_array(F.collect_list(F.struct("owner", "n", "bits"))).alias("replies"))
     )
-    return packets.join(replies, "packet", "left")
+    return packets.join(F.broadcast(replies) if total <= BROADCAST_BITS else replies, "packet", "left")
 
 
 def repeated_mask(replies: list[dict] | None) -> np.ndarray:

@@ -8,10 +8,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicator_lake.llm import exact_dedup
+from indicator_lake.llm import exact_dedup, jaccard_join, url_filter
+from indicator_lake.llm.url_filter import Rule
 from indicator_lake.sources.tables import read_table
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def exact_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every document, which document stays for its text."""
     return exact_dedup.exact_duplicates(read_table(spark, table_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The component of near-duplicate documents that every document belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, table_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether URL_RULES allow or block every page."""
+    return url_filter.judge_urls(read_table(spark, table_dir, "pages"), URL_RULES)
