@@ -6,7 +6,7 @@ digests. Captures with equal payloads are stored once; the others become revisit
 
 An archive is read by one task, so keep archives within an executor's memory; archives are made
 of one to a few hundred megabytes for this reason. Records are written through Spark's text
-writer, whose line separator is the end of a WARC record.
+writer, whose line separator is the end of a WARC record, and both formats may be gzipped.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_lake.llm.storage import stored
+
 ARC_FIELDS = {
     "1": "URL IP-address Archive-date Content-type Archive-length",
     "2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 RECORD_END = "\r\n\r\n"
 _HEAD_END = b"\r\n\r\n"
+MAX_BROADCAST_REVISITS = 200_000
 _BATCH_BYTES = 8 << 20
 
 _ARC_SCHEMA = """record_id string, url string, ip string, date string, content_type string, truncated boolean,
@@ -58,8 +62,6 @@ def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
     URL may contain blanks. A record that ends before its declared length is marked truncated,
     and a header that doesn't fit the version raises ValueError.
     """
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
     fields, at = None, 0
     while at < len(data):
         if data[at : at + 1] in b"\r\n":
@@ -133,7 +135,8 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
             for file in range(len(batch)):
                 rows, size = [], 0
                 name = batch["path"][file].as_py().rsplit("/", 1)[-1]
-                for row in parse(name, batch["content"][file].as_py()):
+                data = batch["content"][file].as_py()
+                for row in parse(name, gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append(row)
                     size += sum(len(v) for v in row if isinstance(v, bytes))
                     if size > _BATCH_BYTES:
@@ -177,14 +180,18 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
     """
     records = read_arc(spark, arc_path)
     order = F.col("date") if order is None else order
-    narrow = records.select("record_id", "payload_digest", F.struct(order, "record_id", "url", "date").alias("first"))
+    first = F.struct(order.alias("place"), "record_id", "url", "date").alias("first")
+    narrow = stored(records.select("record_id", "payload_digest", first), "captures")
     firsts = narrow.groupBy("payload_digest").agg(F.min("first").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = (
+    revisits = stored(
         narrow.select("record_id", "payload_digest")
         .join(firsts, "payload_digest")
         .where("record_id <> first.record_id")
-        .select("record_id", F.col("first.record_id").alias("to_id"), F.col("first.url").alias("to_url"), F.col("first.date").alias("to_date"))
+        .select("record_id", F.col("first.record_id").alias("to_id"), F.col("first.url").alias("to_url"), F.col("first.date").alias("to_date")),
+        "revisits",
     )
+    if revisits.count() <= MAX_BROADCAST_REVISITS:
+        revisits = F.broadcast(revisits)
     is_revisit, is_http = F.col("to_id").isNotNull(), F.length("head") > 0
     block = F.when(is_revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     kind = F.when(is_revisit, "revisit").when(is_http, "response").otherwise("resource")
@@ -206,4 +213,6 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     text = F.concat(F.encode(F.concat_ws("\r\n", *lines, F.lit("\r\n")), "UTF-8"), block)
-    records.join(revisits, "record_id", "left").select(text.cast("string").alias("value")).write.text(warc_path, lineSep=RECORD_END)
+    records.join(revisits, "record_id", "left").select(text.cast("string").alias("value")).write.options(**FAST_GZIP).text(
+        warc_path, lineSep=RECORD_END
+    )
