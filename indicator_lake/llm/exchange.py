@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OWNED_HASHES = 1 << 20
+OWNED_HASHES = 1 << 19
 BROADCAST_BITS = 1 << 28
 _U = np.uint64
 
@@ -31,7 +31,9 @@ def encode(values: np.ndarray, base: int) -> bytes:
     unary = np.zeros(ends[-1] if len(ends) else 0, dtype=np.uint8)
     unary[ends - 1] = 1
     unary = np.packbits(unary)
-    rest = ((gaps[:, None] >> np.arange(width, dtype=_U)) & _U(1)).astype(np.uint8)
+    rest = np.empty((len(gaps), width), dtype=np.uint8)
+    for k in range(width):
+        rest[:, k] = (gaps >> _U(k)) & _U(1)
     head = np.array([width, len(unary)], dtype=np.uint32)
     return head.tobytes() + unary.tobytes() + np.packbits(rest).tobytes()
 

@@ -7,8 +7,8 @@ fragments; the overlap of a candidate pair is counted in each fragment by itself
 
 Copies are never expanded into all pairs. The members of a shingle's list are first compared
 with a central member, for as long as that joins many of them. Only lists that still hold several
-components afterwards are compared pair by pair, across components; on long lists a small sketch
-of each set first rules out pairs that differ in too many shingles, and never any other.
+components afterwards are compared pair by pair, across components. Small sketches of the sets
+first rule out pairs that differ in too many shingles, and never any other.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ FRAGMENTS = 8
 COUNTED_SHINGLES = 1 << 20
 LOCALLY_FREQUENT = 4
 MAX_FREQUENT = 1 << 18
-PACKET_POSTINGS = 1 << 19
+PACKET_POSTINGS = 1 << 16
 SKETCH_BITS = 512
 LONG_LIST = 16
-WORTHWHILE = 0.02
+WORTHWHILE = 0.1
 _U = np.uint64
 
 
@@ -50,12 +50,27 @@ def shingle_sets(batch: pa.RecordBatch):
 
 
 def parity_sketch(values: np.ndarray) -> np.ndarray:
-    """Whether an even or odd number of hashes fall on each of SKETCH_BITS bits.
+    """Whether an even or odd number of hashes fall on each bit, for about a bit a hash.
 
-    Two sketches differ in at most as many bits as their sets differ in members.
+    Two sketches of one length differ in at most as many bits as their sets differ in members.
     """
-    odd = np.bincount(values & _U(SKETCH_BITS - 1), minlength=SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.int64)
+    bits = max(SKETCH_BITS, 1 << len(values).bit_length())
+    return np.packbits(np.bincount(values & _U(bits - 1), minlength=bits).astype(np.uint8) & 1)
+
+
+def folded(sketch: np.ndarray, length: int) -> np.ndarray:
+    """A sketch of the same set with ``length`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, length))
+
+
+@F.pandas_udf(T.LongType())
+def _sketch_distance(left: pd.Series, right: pd.Series) -> pd.Series:
+    def distance(a, b):
+        a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+        length = min(len(a), len(b))
+        return np.bitwise_count(folded(a, length) ^ folded(b, length)).sum()
+
+    return pd.Series([distance(a, b) for a, b in zip(left, right)], dtype="int64")
 
 
 def _profile(batches):
@@ -74,11 +89,12 @@ def _profile(batches):
                 pa.concat_arrays([ids, pa.array(blank, ids.type)]),
                 pa.array([*sizes, *blank], pa.int64()),
                 pa.array([*keys, *blank], pa.binary()),
-                pa.array([*sketches, *blank], pa.list_(pa.int64())),
+                pa.array([*(s.tobytes() for s in sketches), *blank], pa.binary()),
+                pa.array([*(folded(s, SKETCH_BITS // 8).view(np.int64) for s in sketches), *blank], pa.list_(pa.int64())),
                 pa.array([*([None] * len(sizes)), *values], pa.int64()),
                 pa.array([*([None] * len(sizes)), *copies], pa.int64()),
             ],
-            ["doc_id", "n_shingles", "set_key", "sketch", "shingle", "copies"],
+            ["doc_id", "n_shingles", "set_key", "sketch", "short_sketch", "shingle", "copies"],
         )
 
     id_type = pa.int64()
@@ -230,8 +246,18 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([count(a, b) for a, b in zip(left, right)], dtype="int64")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlap, summed over the fragments, reaches the threshold."""
+    one = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("left"))
+    other = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("right"))
+    distance = _sketch_distance("left", "right")
+    pairs = stored(
+        pairs.join(one, "a")
+        .join(other, "b")
+        .select("a", "b", "n", distance.alias("distance"))
+        .where(F.col("distance") * (100 + percent) <= F.col("n") * (100 - percent)),
+        "close-pairs",
+    )
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     parts = stored(_fragments(keep_keys(docs, stored(ids, "candidates"), "doc_id")), "fragments")
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("hashes").alias("left"))
@@ -309,16 +335,16 @@ def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) ->
             F.col("doc_id").alias("other"),
             F.col("n").alias("m"),
             F.col("component").alias("other_component"),
-            *[F.col(c).alias(f"other_{c}") for c in lists.columns if c == "sketch"],
+            *[F.col(c).alias(f"other_{c}") for c in lists.columns if c == "short_sketch"],
         )
         return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & condition))
 
-    words = [F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_BITS // 64)]
+    words = [F.bit_count(F.col("short_sketch")[k].bitwiseXOR(F.col("other_short_sketch")[k])) for k in range(SKETCH_BITS // 64)]
     close = sum(words[1:], words[0]) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
     long = F.col("listed") > LONG_LIST
     return (
         across(postings.where(~long), F.lit(True))
-        .union(across(postings.where(long).join(sketches, "doc_id"), close))
+        .union(across(postings.where(long).join(sketches.drop("sketch"), "doc_id"), close))
         .distinct()
     )
 
@@ -340,7 +366,8 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
             .add("doc_id", id_type)
             .add("n_shingles", T.LongType())
             .add("set_key", T.BinaryType())
-            .add("sketch", T.ArrayType(T.LongType()))
+            .add("sketch", T.BinaryType())
+            .add("short_sketch", T.ArrayType(T.LongType()))
             .add("shingle", T.LongType())
             .add("copies", T.LongType()),
         ),
@@ -369,12 +396,12 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     distinct = docs.join(copies.select("doc_id"), "doc_id", "left_anti")
     postings = _postings(distinct, common[turn], -turn, percent)
 
-    sketches = profile.join(copies, "doc_id", "left_anti").select("doc_id", "sketch").dropDuplicates(["doc_id"])
+    sketches = profile.join(copies, "doc_id", "left_anti").select("doc_id", "sketch", "short_sketch").dropDuplicates(["doc_id"])
     links = []
 
     def link(pairs: DataFrame) -> tuple[DataFrame, bool]:
         pairs = stored(pairs, "pairs")
-        links.append(stored(_links(distinct, pairs, percent), "links"))
+        links.append(stored(_links(distinct, pairs, sketches, percent), "links"))
         found = stored(connected_components(reduce(DataFrame.union, links)), "components")
         return found, links[-1].count() > WORTHWHILE * pairs.count()
 

@@ -6,12 +6,27 @@ holds item_id and text, and ``pages`` holds page_id, url and html.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from indicator_lake.llm import exact_dedup, jaccard_join, url_filter
+from indicator_lake.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    quality,
+    secrets_scan,
+    token_counts,
+    url_filter,
+)
 from indicator_lake.llm.url_filter import Rule
 from indicator_lake.sources.tables import read_table
 
+BPE_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -34,3 +49,55 @@ def near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, table_dir: str) -> DataFrame:
     """Whether URL_RULES allow or block every page."""
     return url_filter.judge_urls(read_table(spark, table_dir, "pages"), URL_RULES)
+
+
+def found_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a digest of the known forms, and all spans."""
+    found = secrets_scan.find_secrets(read_table(spark, table_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secrets_scan.KINDS],
+        F.sha2(secrets_scan.listed(known), 256).alias("base_sha256"),
+        secrets_scan.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def encoded_texts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by a byte-level BPE and decoded again, as digests."""
+    return bpe_round_trip(read_table(spark, table_dir, "documents"), tokenizer_dir)
+
+
+def bpe_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """doc_id, n_tokens and digests of the ids and of the decoded text of every document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_FILE)
+    return bpe.decode_ids(bpe.encode_texts(docs, path), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def counted_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens every document has under a unigram vocabulary."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    return token_counts.token_counts(read_table(spark, table_dir, "documents"), token_counts.piece_scores(path))
+
+
+def contaminated_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    tables = (read_table(spark, table_dir, name) for name in ("documents", "benchmark"))
+    return decontaminate.contaminated(*tables)
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    tables = (read_table(spark, table_dir, name) for name in ("documents", "labels"))
+    return quality.quality_scores(*tables)
+
+
+def licence_notices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return licenses.licence_notices(read_table(spark, table_dir, "documents"))
