@@ -33,9 +33,10 @@ NOTICES = {
     UNKNOWN: ("All rights reserved.", "See the license file for terms of use.", "Licensed under the terms of the publisher.", "Used with permission of the copyright holder."),
 }
 FAMILIES = (*NOTICES, NONE)
-FEATURES = 1 << 15
+FEATURES = 1 << 18
 TRAINING_DOCUMENTS = 2000
-TRAINING_PARAGRAPHS = 4000
+TRAINING_PARAGRAPHS = 2000
+TRAINING_CHARS = 300
 VARIANTS = 60
 EPOCHS = 150
 LIKELY = 0.5
@@ -155,7 +156,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
         .where("trim(line) <> ''")
         .orderBy(F.xxhash64("line"), "line")
         .limit(TRAINING_PARAGRAPHS)
-        .select(F.substring("line", 1, 1000).alias("line"))
+        .select(F.substring("line", 1, TRAINING_CHARS).alias("line"))
         .toPandas()
     )
     model = docs.sparkSession.sparkContext.broadcast(LicenceModel(sample["line"].tolist()))
