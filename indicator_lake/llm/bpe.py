@@ -54,32 +54,42 @@ class BytePairs:
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cache: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The token ids of each piece."""
-        sizes = np.array([len(p) for p in pieces])
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair in the merge list, or _NO_RANK."""
+        keys = left * len(self.texts) + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], _NO_RANK)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces, end to end, and where each piece's begin and end."""
         symbols = self.first[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        piece = np.repeat(np.arange(len(pieces)), sizes)
+        piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        ranks = np.full(len(symbols), _NO_RANK)
+        pairs = np.flatnonzero(piece[:-1] == piece[1:])
+        ranks[pairs] = self._rank(symbols[pairs], symbols[pairs + 1])
         done = []
         while len(symbols):
-            keys = symbols[:-1] * len(self.texts) + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[at] == keys) & (piece[:-1] == piece[1:])
-            ranks = np.append(np.where(known, self.ranks[at], _NO_RANK), _NO_RANK)
             starts = np.flatnonzero(np.diff(piece, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(piece)))
-            finished = lowest == _NO_RANK
-            done.append((piece[finished], symbols[finished]))
-            chosen = np.flatnonzero((ranks == lowest) & ~finished)
+            keep = lowest != _NO_RANK
+            done.append((piece[~keep], symbols[~keep]))
+            chosen = np.flatnonzero((ranks == lowest) & keep)
             # In a run of one symbol every pair is the lowest; only each second one can merge.
             run = np.flatnonzero(np.diff(chosen, prepend=-2) != 1)
             chosen = chosen[(np.arange(len(chosen)) - np.repeat(run, np.diff(run, append=len(chosen)))) % 2 == 0]
             symbols[chosen] = self.merged[ranks[chosen]]
-            keep = ~finished
             keep[chosen + 1] = False
-            symbols, piece = symbols[keep], piece[keep]
+            at = np.cumsum(keep)[chosen] - 1
+            symbols, piece, ranks = symbols[keep], piece[keep], ranks[keep]
+            # Only pairs with a merged symbol have changed.
+            at = np.concatenate([at, at[at > 0] - 1])
+            ranks[at] = _NO_RANK
+            at = at[at + 1 < len(piece)]
+            at = at[piece[at] == piece[at + 1]]
+            ranks[at] = self._rank(symbols[at], symbols[at + 1])
         owner, tokens = (np.concatenate(c) for c in zip(*done))
-        order = np.argsort(owner, kind="stable")
-        return np.split(tokens[order], np.cumsum(np.bincount(owner, minlength=len(pieces)))[:-1])
+        ends = np.cumsum(np.bincount(owner, minlength=len(pieces)))
+        return tokens[np.argsort(owner, kind="stable")], np.concatenate([[0], ends])
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.cache) > MAX_CACHED_PIECES:
@@ -87,8 +97,9 @@ class BytePairs:
             self.cache.update((t, np.uint32(i).tobytes()) for t, i in self.special.items())
         new = [p for p in pieces if p not in self.cache]
         if new:
-            tokens = self.merge([p.encode() for p in new])
-            self.cache.update((p, t.astype("<u4").tobytes()) for p, t in zip(new, tokens))
+            tokens, ends = self.merge([p.encode() for p in new])
+            ids, ends = tokens.astype("<u4").tobytes(), (4 * ends).tolist()
+            self.cache.update((p, ids[a:b]) for p, a, b in zip(new, ends, ends[1:]))
 
     def pieces(self, text: str) -> list[str]:
         if self.split is None or not any(t in text for t in self.special):
