@@ -34,3 +34,8 @@ def strict_int(text: Column | str) -> Column:
     """The text as an int when it is a whole decimal number that fits; else NULL."""
     body = F.regexp_extract(_col(text), WHOLE_TEXT, 1)
     return F.when(body != "", body.try_cast("int"))
+
+
+def exact_mean(value: Column) -> Column:
+    """The mean of a group; of equal values it is that value, without a rounding error."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))

@@ -5,7 +5,7 @@ A series is one indicator's line on the trend chart (geography and period type,
 
 - with points in at least ``MIN_TREND_YEARS`` distinct years, an ordinary least-squares line of
   value on year is extended one year past the last point (``linear_trend``), with a 95%
-  prediction interval from the residual standard error;
+  prediction interval from the residual standard error and Student's t;
 - with fewer, the last known value is carried (``last_value``) and no interval is given.
 
 The fit needs only the regression sums (``regr_sxx``, ``regr_sxy``, ``regr_syy``, means and
@@ -15,15 +15,26 @@ points whatever their number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_TREND_YEARS = 3
-# Two-sided 95% quantile of the normal distribution.
+# Two-sided 95% quantile of the normal distribution, and of Student's t for 1 to 30 degrees of freedom.
 Z_95 = 1.959963984540054
+T_95 = (
+    12.7062, 4.3027, 3.1824, 2.7764, 2.5706, 2.4469, 2.3646, 2.3060, 2.2622, 2.2281,
+    2.2010, 2.1788, 2.1604, 2.1448, 2.1314, 2.1199, 2.1098, 2.1009, 2.0930, 2.0860,
+    2.0796, 2.0739, 2.0687, 2.0639, 2.0595, 2.0555, 2.0518, 2.0484, 2.0452, 2.0423,
+)
 
 
-def rate_forecast(points: DataFrame, z: float = Z_95) -> DataFrame:
+def t_95(freedom: Column) -> Column:
+    """Student's t quantile; beyond the table its first-order expansion in 1 / freedom."""
+    listed = F.element_at(F.array(*[F.lit(t) for t in T_95]), F.least(freedom, F.lit(len(T_95))).cast("int"))
+    return F.when(freedom <= len(T_95), listed).otherwise(Z_95 + (Z_95**3 + Z_95) / (4 * freedom))
+
+
+def rate_forecast(points: DataFrame) -> DataFrame:
     """One forecast per indicator and series for the year after its last point."""
     v, year = F.col("value"), F.col("data_year_num")
     x = year.cast("double")
@@ -58,7 +69,7 @@ def rate_forecast(points: DataFrame, z: float = Z_95) -> DataFrame:
         + F.try_divide(F.lit(1.0), n)
         + F.try_divide(F.pow(target.cast("double") - F.col("_avgx"), 2), F.col("_sxx"))
     )
-    half = F.lit(float(z)) * spread
+    half = t_95(F.greatest(n - 2, F.lit(1.0))) * spread
     forecast = F.when(trend, line).otherwise(F.col("last_value"))
     return fit.select(
         "indicator_title",

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from indicator_lake.config import OBSERVATION_KEY
 from indicator_lake.functions import extract_ordinal, lenient_double
+from indicator_lake.functions.numbers import exact_mean
 from indicator_lake.operators.curate import curate_rows, extract_folders
 from indicator_lake.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
@@ -49,8 +50,8 @@ def extract_revision_diff(raw: DataFrame) -> DataFrame:
     per_key = (
         tagged.groupBy(*OBSERVATION_KEY)
         .agg(
-            F.avg(F.when(is_old, v)).alias("old_value"),
-            F.avg(F.when(is_new, v)).alias("new_value"),
+            exact_mean(F.when(is_old, v)).alias("old_value"),
+            exact_mean(F.when(is_new, v)).alias("new_value"),
             F.count(F.when(is_old, 1)).alias("_old_rows"),
             F.count(F.when(is_new, 1)).alias("_new_rows"),
         )

@@ -4,6 +4,14 @@ from indicator_lake.operators.curate_sql import ORDINAL_SQL, number_sql
 
 _KEY = "indicator_title, geographic_area, data_year_title"
 
+
+
+def _mean(extract: str) -> str:
+    """The mean of an extract's values; of equal values it is that value, without rounding."""
+    rows = f"FILTER (WHERE ordinal = (SELECT o FROM {extract}))"
+    return f"CASE WHEN min(v) {rows} = max(v) {rows} THEN min(v) {rows} ELSE avg(v) {rows} END"
+
+
 EXTRACT_REVISION_DIFF_SQL = f"""WITH rows AS (
   SELECT {_KEY}, {number_sql('rate_percent')} AS v, {ORDINAL_SQL} AS ordinal
   FROM indicator_observations
@@ -12,8 +20,8 @@ l AS (SELECT max(ordinal) AS o FROM rows),
 p AS (SELECT max(ordinal) AS o FROM rows WHERE ordinal < (SELECT o FROM l)),
 per_key AS (
   SELECT {_KEY},
-         avg(v) FILTER (WHERE ordinal = (SELECT o FROM p)) AS old_value,
-         avg(v) FILTER (WHERE ordinal = (SELECT o FROM l)) AS new_value,
+         {_mean('p')} AS old_value,
+         {_mean('l')} AS new_value,
          count(*) FILTER (WHERE ordinal = (SELECT o FROM p)) AS old_rows,
          count(*) FILTER (WHERE ordinal = (SELECT o FROM l)) AS new_rows
   FROM rows WHERE ordinal = (SELECT o FROM l) OR ordinal = (SELECT o FROM p)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from indicator_lake.config import DEFAULT_LABELS, Labels
 from indicator_lake.operators.rollups import rollup_eligible
+from indicator_lake.sources.dimensions import bounded_broadcast
 from indicator_lake.workspace import work_root
 
 FEATURE_COLUMNS = ("indicator_title", "measurement", "data_year_period_type", "data_year_title")
@@ -92,7 +93,7 @@ def _nearest(profiles: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _centres_of(profiles: DataFrame, members: DataFrame) -> DataFrame:
     return (
-        profiles.join(members.select("geographic_area", "cluster_id"), "geographic_area")
+        profiles.join(bounded_broadcast(members.select("geographic_area", "cluster_id")), "geographic_area")
         .groupBy("cluster_id", "feature")
         .agg(F.avg("z").alias("c"))
     )
@@ -121,20 +122,20 @@ def county_profile_clusters(
     max_iterations: int = MAX_ITERATIONS,
     labels: Labels = DEFAULT_LABELS,
 ) -> DataFrame:
-    """One row per area: its cluster, the cluster's size and its distance to the centre."""
+    """One row per area: its cluster, the cluster's size its distance to the centre, and
+    whether the clusters had settled when ``max_iterations`` ended the rounds."""
     work_root(curated.sparkSession)  # makes sure a checkpoint folder is set
     profiles = area_profiles(curated, labels).checkpoint()
     centres = _initial_centres(profiles, k).checkpoint()
     assigned = _nearest(profiles, centres).checkpoint()
-    rounds = 0
-    while rounds < max_iterations:
+    rounds, converged = 0, False
+    while not converged and rounds < max_iterations:
         rounds += 1
         centres = _centres_of(profiles, assigned).checkpoint()
         moved = _nearest(profiles, centres).checkpoint()
         changed = moved.join(assigned, ["geographic_area", "cluster_id"], "left_anti")
         assigned = moved
-        if changed.isEmpty():
-            break
+        converged = changed.isEmpty()
     regions = profiles.groupBy("geographic_area").agg(F.min("dsrip_region").alias("dsrip_region"))
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
@@ -148,5 +149,6 @@ def county_profile_clusters(
             "features_used",
             "distance_to_centre",
             F.lit(rounds).alias("iterations"),
+            F.lit(converged).alias("converged"),
         )
     )

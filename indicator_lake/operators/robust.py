@@ -10,7 +10,7 @@ shared checkpoint folder every round, which bounds the lineage and lets a lost e
 recomputed from the last round instead of from the start.
 
 With the population deviation no value of a group of ``n`` can lie more than
-``sqrt(n - 1)`` deviations from the mean, so groups of fewer than ten values can never drop one
+``sqrt(n - 1)`` deviations from the mean, so groups of up to ten values can never drop one
 and skip the rounds altogether.
 """
 
@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_lake.config import DEFAULT_LABELS, KEYS, Labels
+from indicator_lake.functions.numbers import exact_mean
 from indicator_lake.operators.joins import null_safe_join
 from indicator_lake.operators.rollups import rollup_eligible
 from indicator_lake.workspace import work_root
 
 REGION_GROUP = (*KEYS, "dsrip_region")
 # Smallest group in which a value can lie more than three population deviations from the mean.
-MIN_TRIMMABLE = 10
+MIN_TRIMMABLE = 11
 SIGMAS = 3.0
 
 
@@ -67,9 +68,10 @@ def robust_region_average(
         round_no += 1
         live = active.where(F.col("dropped_in").isNull())
         stats = live.groupBy("gid").agg(
-            F.avg("v").alias("_m"), F.stddev_pop("v").alias("_s")
+            F.avg("v").alias("_m"), F.stddev_pop("v").alias("_s"), (F.min("v") < F.max("v")).alias("_spread")
         )
-        far = F.abs(F.col("v") - F.col("_m")) > F.lit(SIGMAS) * F.col("_s")
+        # Equal values have no spread, though rounding may put their mean a little beside them.
+        far = F.col("_spread") & (F.abs(F.col("v") - F.col("_m")) > F.lit(SIGMAS) * F.col("_s"))
         active = (
             active.join(stats, "gid", "left")
             .withColumn(
@@ -78,7 +80,7 @@ def robust_region_average(
                     F.col("dropped_in")
                 ),
             )
-            .drop("_m", "_s")
+            .drop("_m", "_s", "_spread")
             .checkpoint()
         )
         changed = active.where(F.col("dropped_in") == round_no).select("gid").distinct()
@@ -95,7 +97,7 @@ def robust_region_average(
     per_group = rows.groupBy("gid").agg(
         F.count(F.when(kept, F.lit(1))).alias("kept_count"),
         F.coalesce(F.max("dropped_in"), F.lit(0)).cast("int").alias("rounds"),
-        F.avg(F.when(kept, F.col("v"))).alias("robust_value"),
+        exact_mean(F.when(kept, F.col("v"))).alias("robust_value"),
     )
     return groups.join(per_group, "gid", "left").select(
         *REGION_GROUP,

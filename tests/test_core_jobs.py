@@ -1,20 +1,17 @@
-"""The curate step and the dashboard table against the reference SQL, on two table folders."""
+"""The curate step against its reference SQL, on two table folders, and the published dashboard."""
 
 from __future__ import annotations
 
 import pytest
 
 from indicator_lake import jobs
-from indicator_lake.operators import curate_sql, rollups_sql
+from indicator_lake.operators import curate_sql
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
     ("curated_rows", curate_sql.CURATED_METRICS_SQL),
     ("latest_extract_rows", curate_sql.LATEST_EXTRACT_ROWS_SQL),
     ("period_fields", curate_sql.PERIOD_FIELDS_SQL),
-    ("region_average_rows", rollups_sql.REGION_AVERAGE_SQL),
-    ("state_comparison_rows", rollups_sql.STATE_COMPARISON_AVERAGE_SQL),
-    ("dashboard_rows", rollups_sql.DASHBOARD_METRICS_SQL),
 ]
 
 

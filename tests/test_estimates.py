@@ -124,7 +124,7 @@ def test_forecast_matches_least_squares(spark):
     intercept = my - slope * mx
     resid = sum((y - intercept - slope * x) ** 2 for x, y in zip(xs, ys))
     se = math.sqrt(resid / (n - 2))
-    half = forecast.Z_95 * se * math.sqrt(1 + 1 / n + (2019 - mx) ** 2 / sxx)
+    half = {1: 12.7062, 2: 4.3027, 3: 3.1824, 4: 2.7764}[n - 2] * se * math.sqrt(1 + 1 / n + (2019 - mx) ** 2 / sxx)
     s1 = out["s1"]
     assert (s1.method, s1.forecast_year, s1.point_count) == ("linear_trend", 2019, 5)
     assert s1.slope == pytest.approx(slope)

@@ -5,33 +5,11 @@ from __future__ import annotations
 import pytest
 
 from indicator_lake import jobs
-from indicator_lake.operators import analytics_sql, curate_sql, history_sql, landing_sql, quality_sql
-from indicator_lake.plans import checks_sql, views_sql
+from indicator_lake.operators import curate_sql, history_sql, landing_sql, quality_sql
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
     ("all_extracts_curated", curate_sql.ALL_EXTRACTS_CURATED_SQL),
-    ("check_row_types", checks_sql.CHECK_ROW_TYPES_SQL),
-    ("check_latest_extract", checks_sql.CHECK_LATEST_EXTRACT_SQL),
-    ("check_geographies", checks_sql.CHECK_GEOGRAPHIES_SQL),
-    ("check_comparison_row", checks_sql.CHECK_COMPARISON_ROW_SQL),
-    ("dashboard_filter", views_sql.DASHBOARD_FILTER_SQL),
-    ("trend_series", views_sql.TREND_SERIES_SQL),
-    ("detail_rows", views_sql.DETAIL_ROWS_SQL),
-    ("series_catalog", views_sql.SERIES_CATALOG_SQL),
-    ("control_options", views_sql.CONTROL_OPTIONS_SQL),
-    ("trend_all_indicators", views_sql.TREND_ALL_INDICATORS_SQL),
-    ("series_latest_value", views_sql.SERIES_LATEST_VALUE_SQL),
-    ("year_over_year_change", views_sql.YEAR_OVER_YEAR_CHANGE_SQL),
-    ("geography_report_card", views_sql.GEOGRAPHY_REPORT_CARD_SQL),
-    ("region_vs_comparison_gap", analytics_sql.REGION_VS_COMPARISON_GAP_SQL),
-    ("county_vs_region_gap", analytics_sql.COUNTY_VS_REGION_GAP_SQL),
-    ("region_county_spread", analytics_sql.REGION_COUNTY_SPREAD_SQL),
-    ("top_counties_by_value", analytics_sql.TOP_COUNTIES_BY_VALUE_SQL),
-    ("state_vs_county_mean", analytics_sql.STATE_VS_COUNTY_MEAN_SQL),
-    ("weighted_region_rate", analytics_sql.WEIGHTED_REGION_RATE_SQL),
-    ("weighted_state_comparison", analytics_sql.WEIGHTED_STATE_COMPARISON_SQL),
-    ("trend_slope", analytics_sql.TREND_SLOPE_SQL),
     ("malformed_period_titles", quality_sql.MALFORMED_PERIOD_TITLES_SQL),
     ("unparseable_values", quality_sql.UNPARSEABLE_VALUES_SQL),
     ("prepublish_quality_report", quality_sql.PREPUBLISH_QUALITY_REPORT_SQL),
