@@ -36,7 +36,6 @@ LOCALLY_FREQUENT = 4
 MAX_FREQUENT = 1 << 18
 PACKET_POSTINGS = 1 << 16
 SKETCH_BITS = 512
-LONG_LIST = 16
 WORTHWHILE = 0.1
 _U = np.uint64
 
@@ -276,8 +275,7 @@ def _links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, percent: int)
 def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
     """Postings with their components, of the shingles whose documents are in several.
 
-    ``largest`` is the component with most documents in the shingle's list, ``listed`` the
-    length of the list.
+    ``largest`` is the component with most documents in the shingle's list.
     """
     labelled = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
@@ -286,11 +284,7 @@ def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
         labelled.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.sum("count").alias("listed"),
-            F.count("*").alias("components"),
-        )
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
         .drop("components")
     )
@@ -329,24 +323,17 @@ def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) ->
     """All pairs across components: members outside a list's largest component with the rest."""
     once = (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
 
-    def across(lists: DataFrame, condition) -> DataFrame:
-        minor = lists.where("component <> largest").select(
-            "shingle",
-            F.col("doc_id").alias("other"),
-            F.col("n").alias("m"),
-            F.col("component").alias("other_component"),
-            *[F.col(c).alias(f"other_{c}") for c in lists.columns if c == "short_sketch"],
-        )
-        return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & condition))
-
-    words = [F.bit_count(F.col("short_sketch")[k].bitwiseXOR(F.col("other_short_sketch")[k])) for k in range(SKETCH_BITS // 64)]
-    close = sum(words[1:], words[0]) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
-    long = F.col("listed") > LONG_LIST
-    return (
-        across(postings.where(~long), F.lit(True))
-        .union(across(postings.where(long).join(sketches.drop("sketch"), "doc_id"), close))
-        .distinct()
+    lists = postings.join(sketches.drop("sketch"), "doc_id")
+    minor = lists.where("component <> largest").select(
+        "shingle",
+        F.col("doc_id").alias("other"),
+        F.col("n").alias("m"),
+        F.col("component").alias("other_component"),
+        F.col("short_sketch").alias("other_sketch"),
     )
+    words = [F.bit_count(F.col("short_sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_BITS // 64)]
+    close = sum(words[1:], words[0]) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+    return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & close))
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:

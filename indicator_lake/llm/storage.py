@@ -23,7 +23,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path, rows = fresh_dir(spark, purpose), spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(BATCH_ROWS, rows)
     return spark.read.schema(df.schema).parquet(path)
