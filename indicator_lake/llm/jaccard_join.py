@@ -129,8 +129,26 @@ def prefix(values: np.ndarray, common: np.ndarray, order: np.ndarray, percent: i
     return np.concatenate([rare, common[last[np.argsort(order[last])][: length - len(rare)]]])
 
 
+def places(values: np.ndarray, owner: np.ndarray, common: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The place of each shingle in its owner's prefix, from 0."""
+    at = np.searchsorted(common, values)
+    turn = np.zeros(len(values), np.int64)
+    if len(common):
+        at = np.minimum(at, len(common) - 1)
+        turn = np.where(common[at] == values, order[at] - order.min() + 1, 0)
+    sorted_rows = np.lexsort((values, turn, owner))
+    first = np.searchsorted(owner[sorted_rows], owner)
+    out = np.empty(len(values), np.int64)
+    out[sorted_rows] = np.arange(len(values))
+    return out - first
+
+
 def _postings(docs: DataFrame, common: np.ndarray, order: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, doc_id, n_shingles, shared share) of the prefix shingles that several documents hold."""
+    """(shingle, doc_id, n, at, shared) of the prefix shingles that several documents hold.
+
+    ``n`` is the size of the document's set, ``at`` the shingle's place in its prefix, and
+    ``shared`` the share of the prefix that other documents hold too.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast((common, order))
     id_type = docs.schema["doc_id"].dataType
 
@@ -173,14 +191,16 @@ def _postings(docs: DataFrame, common: np.ndarray, order: np.ndarray, percent: i
                 runs = np.frombuffer(row["runs"], np.uint32)
                 shared = np.repeat(repeated_mask(row["replies"]) | (runs > 1), runs)
                 owner = np.frombuffer(row["rows"], np.uint32)
-                values = np.repeat(np.frombuffer(row["hashes"], np.int64), runs)[shared]
+                values = np.repeat(np.frombuffer(row["hashes"], _U), runs)
+                at = places(values, owner, *frequent.value)[shared]
+                values = values[shared].view(np.int64)
                 ids, sizes = pa.array(row["ids"]), np.array(row["sizes"])
                 held = np.bincount(owner, minlength=len(ids))
                 share = np.bincount(owner[shared], minlength=len(ids)) / held
                 owner = owner[shared]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values), ids.take(pa.array(owner)), pa.array(sizes[owner]), pa.array(share[owner])],
-                    ["shingle", "doc_id", "n", "shared"],
+                    [pa.array(values), ids.take(pa.array(owner)), pa.array(sizes[owner]), pa.array(at), pa.array(share[owner])],
+                    ["shingle", "doc_id", "n", "at", "shared"],
                 )
 
     packets = stored(
@@ -206,6 +226,7 @@ def _postings(docs: DataFrame, common: np.ndarray, order: np.ndarray, percent: i
             .add("shingle", T.LongType())
             .add("doc_id", id_type)
             .add("n", T.LongType())
+            .add("at", T.LongType())
             .add("shared", T.DoubleType()),
         ),
         "shared-shingles",
@@ -320,7 +341,11 @@ def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs across components: members outside a list's largest component with the rest."""
+    """All pairs across components: members outside a list's largest component with the rest.
+
+    A pair needs an overlap that its two sizes set. The first shingle that both hold then leaves
+    room for that overlap behind it in either set, so other shared shingles need not give the pair.
+    """
     once = (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
 
     lists = postings.join(sketches.drop("sketch"), "doc_id")
@@ -328,12 +353,15 @@ def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) ->
         "shingle",
         F.col("doc_id").alias("other"),
         F.col("n").alias("m"),
+        F.col("at").alias("other_at"),
         F.col("component").alias("other_component"),
         F.col("short_sketch").alias("other_sketch"),
     )
     words = [F.bit_count(F.col("short_sketch")[k].bitwiseXOR(F.col("other_sketch")[k])) for k in range(SKETCH_BITS // 64)]
     close = sum(words[1:], words[0]) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
-    return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & close))
+    room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at"))
+    early = room * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & early & close))
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
