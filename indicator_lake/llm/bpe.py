@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-The distinct pieces of many texts are merged together: their symbols lie in one flat array, and
-each round merges, in every piece at once, the pair that comes first in the merge list. Pairs are
+Texts are cut at spaces, and each distinct word is split into pieces once. The distinct pieces of
+many texts are merged together: their symbols lie in one flat array, and each round merges, in every piece at once, the pair that comes first in the merge list. Pairs are
 looked up by binary search over sorted pair keys.
 """
 
@@ -9,18 +9,23 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_CACHED_PIECES = 300_000
-GROUP_CHARS = 1 << 20
+CUTS = re.compile(r" (?=\S)")
+MAX_CACHED_CHARS = 1 << 23
+GROUP_BYTES = 1 << 23
+# A space before white space, of which cutting at every space could split a run.
+SPACE_THEN_SPACE = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -31,6 +36,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, end to end."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class BytePairs:
     """A vocabulary with its merges, read from the text of a tokenizer's JSON file."""
 
@@ -39,24 +50,29 @@ class BytePairs:
         vocabulary, merges = model["model"]["vocab"], model["model"]["merges"]
         letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.texts = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
+        texts = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
         for token, number in vocabulary.items():
             if token not in self.special:
-                self.texts[number] = bytes(letters[c] for c in token)
+                texts[number] = bytes(letters[c] for c in token)
         for token, number in self.special.items():
-            self.texts[number] = token.encode()
+            texts[number] = token.encode()
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.first = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
-        keys = np.array([vocabulary[a] * len(self.texts) + vocabulary[b] for a, b in pairs], dtype=np.int64)
+        keys = np.array([vocabulary[a] * len(self.lengths) + vocabulary[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs])
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.cache: dict[str, bytes] = {}
+        self.irregular = "|".join([SPACE_THEN_SPACE, *(re.escape(t) for t in self.special)])
+        self.cache: dict[str | tuple[str], bytes] = {}
+        self.cached_chars = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in the merge list, or _NO_RANK."""
-        keys = left * len(self.texts) + right
+        keys = left * len(self.lengths) + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], _NO_RANK)
 
@@ -87,41 +103,71 @@ class BytePairs:
             at = at[at + 1 < len(piece)]
             at = at[piece[at] == piece[at + 1]]
             ranks[at] = self._rank(symbols[at], symbols[at + 1])
+        if not done:
+            return np.zeros(0, np.int64), np.zeros(len(pieces) + 1, np.int64)
         owner, tokens = (np.concatenate(c) for c in zip(*done))
         ends = np.cumsum(np.bincount(owner, minlength=len(pieces)))
         return tokens[np.argsort(owner, kind="stable")], np.concatenate([[0], ends])
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.cache) > MAX_CACHED_PIECES:
-            self.cache.clear()
-            self.cache.update((t, np.uint32(i).tobytes()) for t, i in self.special.items())
-        new = [p for p in pieces if p not in self.cache]
+    def _ids(self, words: list) -> list[bytes]:
+        """The ids of each word (see ``cut``), from the cache where it has them."""
+        if self.cached_chars > MAX_CACHED_CHARS:
+            self.cache, self.cached_chars = {}, 0
+        new = list(set(words).difference(self.cache))
         if new:
-            tokens, ends = self.merge([p.encode() for p in new])
-            ids, ends = tokens.astype("<u4").tobytes(), (4 * ends).tolist()
-            self.cache.update((p, ids[a:b]) for p, a, b in zip(new, ends, ends[1:]))
+            found = [PIECES.findall(" " + w if isinstance(w, str) else w[0]) for w in new]
+            pieces = list(set().union(*found))
+            tokens, ends = self.merge([p.encode() for p in pieces])
+            tokens, ends = tokens.astype("<u4").tobytes(), (4 * ends).tolist()
+            ids = {p: tokens[a:b] for p, a, b in zip(pieces, ends, ends[1:])}
+            self.cache.update((w, b"".join(map(ids.__getitem__, parts))) for w, parts in zip(new, found))
+            self.cache.update(((t,), np.uint32(i).tobytes()) for t, i in self.special.items())
+            self.cached_chars += sum(len(w) if isinstance(w, str) else len(w[0]) for w in new)
+        return list(map(self.cache.__getitem__, words))
+
+    def cut(self, text: str) -> list:
+        """The text cut at each space before a word, where a piece always ends.
+
+        These spaces are left out. What begins the text or follows a special token has none and
+        stands in a tuple, and so do special tokens.
+        """
+        out = []
+        for part in self.split.split(text) if self.split else [text]:
+            words = [part] if part in self.special else CUTS.split(part)
+            out += [(words[0],), *words[1:]]
+        return out
 
-    def pieces(self, text: str) -> list[str]:
-        if self.split is None or not any(t in text for t in self.special):
-            return PIECES.findall(text)
-        parts = self.split.split(text)
-        return [p for part in parts for p in ([part] if part in self.special else PIECES.findall(part))]
+    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+        irregular = pc.match_substring_regex(texts, self.irregular)
+        words = pc.split_pattern(pc.if_else(irregular, "", texts), " ")
+        first, words = words.offsets.to_numpy(), words.flatten()
+        coded = words.dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        codes[first[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
+        ids = self._ids(distinct + [(w,) for w in words.take(pa.array(first[:-1])).to_pylist()])
+        lengths = np.array([len(i) for i in ids]) // 4
+        starts = np.cumsum(lengths) - lengths
+        tokens = gathered(np.frombuffer(b"".join(ids), "<u4"), starts[codes], lengths[codes]).tobytes()
+        ends = (4 * np.concatenate([[0], np.cumsum(lengths[codes])])[first]).tolist()
+        out = [tokens[a:b] for a, b in zip(ends, ends[1:])]
+        for i in np.flatnonzero(irregular.to_numpy(zero_copy_only=False)):
+            out[i] = b"".join(self._ids(self.cut(texts[i].as_py())))
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        out, group, size = [], [], 0
-        self.cache.update((t, np.uint32(i).tobytes()) for t, i in self.special.items())
-        for i, text in enumerate(texts):
-            group.append(self.pieces(text))
-            size += len(text)
-            if size > GROUP_CHARS or i == len(texts) - 1:
-                self._learn(set().union(*group))
-                out.extend(b"".join(map(self.cache.__getitem__, pieces)) for pieces in group)
-                group, size = [], 0
-        return out
+        texts, out = texts.fill_null(""), []
+        ends, start = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+        while start < len(texts):
+            limit = GROUP_BYTES + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            out += self._encode_group(texts[start:stop])
+            start = stop
+        return pa.array(out, pa.binary())
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+        tokens = np.frombuffer(ids, dtype="<u4")
+        return gathered(self.bytes, self.starts[tokens], self.lengths[tokens]).tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -151,9 +197,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     model = _Shared(docs.sparkSession, tokenizer_path)
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(model().encode(texts.fillna("").tolist()), dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def encode(texts: pa.Array) -> pa.Array:
+        return model().encode(texts)
 
     ids = docs.select("doc_id", encode("text").alias("ids"))
     return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
@@ -163,8 +209,8 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """The columns of ``encoded`` and the ``text`` that its ``ids`` stand for, special tokens included."""
     model = _Shared(encoded.sparkSession, tokenizer_path)
 
-    @F.pandas_udf(T.StringType())
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(model().decode, na_action="ignore").astype(object)
+    @F.arrow_udf(T.StringType())
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array([None if i is None else model().decode(i) for i in ids.to_pylist()], pa.string())
 
     return encoded.withColumn("text", decode("ids"))
