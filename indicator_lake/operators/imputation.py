@@ -42,11 +42,16 @@ def _known(c: Column) -> Column:
 
 
 def _series_estimate(rows: DataFrame) -> DataFrame:
-    """Interpolated or carried value from the area's own known periods."""
+    """Interpolated or carried value from the area's own known periods.
+
+    Several known values of one year count as their mean, and stand before that year's gaps.
+    """
     year = F.col("data_year_num")
-    known_v = F.when(F.col("_known"), F.col("value"))
+    year_mean = F.avg("value").over(Window.partitionBy(*SERIES, year))
+    rows = rows.withColumn("_year_value", year_mean)
+    known_v = F.when(F.col("_known"), F.col("_year_value"))
     known_y = F.when(F.col("_known"), year)
-    w = Window.partitionBy(*SERIES).orderBy(year)
+    w = Window.partitionBy(*SERIES).orderBy(year, F.desc("_known"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
     with_sides = rows.withColumns(
@@ -58,32 +63,32 @@ def _series_estimate(rows: DataFrame) -> DataFrame:
         }
     )
     pv, py, nv, ny = (F.col(c) for c in ("_prev_v", "_prev_y", "_next_v", "_next_y"))
-    # A row without a year has no place in its series; NULL years sort first and carry nothing.
-    dated = year.isNotNull()
+    # A row without a year or area has no place in a series; NULL years sort first and carry nothing.
+    dated = year.isNotNull() & F.col("geographic_area").isNotNull()
     both = dated & pv.isNotNull() & nv.isNotNull() & (ny > py)
     interpolated = pv + F.try_divide((nv - pv) * (year - py).cast("double"), (ny - py).cast("double"))
-    same_year = dated & pv.isNotNull() & nv.isNotNull() & (ny == py)
     carried = dated & (pv.isNotNull() | nv.isNotNull())
     return with_sides.withColumns(
         {
             "_series_value": F.when(both, interpolated)
-            .when(same_year, (pv + nv) / F.lit(2.0))
             .when(carried, F.coalesce(pv, nv)),
-            "_series_method": F.when(both | same_year, F.lit("area_interpolation")).when(
+            "_series_method": F.when(both, F.lit("area_interpolation")).when(
                 carried, F.lit("area_carry")
             ),
         }
-    ).drop("_prev_v", "_prev_y", "_next_v", "_next_y")
+    ).drop("_year_value", "_prev_v", "_prev_y", "_next_v", "_next_y")
 
 
 def suppressed_value_imputation(
     curated: DataFrame, population: DataFrame, labels: Labels = DEFAULT_LABELS
 ) -> DataFrame:
-    """One row per curated row without a numeric value, with its estimate and method."""
+    """One row per curated row without a numeric value, with its estimate and method.
+
+    A row without an area has no series and no region; only the mean over all areas can stand for it.
+    """
     v = F.col("rate_percent_num")
     rows = (
-        curated.where(F.col("geographic_area").isNotNull())
-        .select(
+        curated.select(
             *KEYS,
             "geographic_area",
             "dsrip_region",
@@ -140,7 +145,7 @@ def suppressed_value_imputation(
     est = null_safe_join(est, levels, FACTOR_GROUP, "left")
     region_mean = F.when(is_peer, F.col("region_mean"))
     scaled = region_mean * F.col("area_level")
-    state_mean = F.when(is_peer, F.col("state_mean"))
+    state_mean = F.when(is_peer | F.col("geographic_area").isNull(), F.col("state_mean"))
     value = F.coalesce(F.col("_series_value"), scaled, region_mean, state_mean)
     method = (
         F.when(F.col("_series_method").isNotNull(), F.col("_series_method"))

@@ -180,6 +180,20 @@ def test_imputation_sources_in_order(spark):
     assert all(r.is_estimate for r in out.values())
 
 
+def test_imputation_of_repeated_years_and_missing_areas(spark):
+    own = [(2018, 10.0), (2018, 30.0), (2018, None), (2020, 40.0), (2019, None)]
+    rows = [curated_row(geographic_area="A1", dsrip_region="R1", rate_percent_num=v, data_year_num=y) for y, v in own]
+    rows.append(curated_row(rate_percent_num=None, data_year_num=2020))
+    pop = spark.createDataFrame([], "geographic_area string, data_year int, vintage int, population long")
+    found = imputation.suppressed_value_imputation(frame(spark, rows), pop).collect()
+    got = {(r.geographic_area, r.data_year_num): (r.estimated_value, r.estimate_method) for r in found}
+    assert got == {
+        ("A1", 2018): (20.0, "area_interpolation"),
+        ("A1", 2019): (30.0, "area_interpolation"),
+        (None, 2020): (40.0, "state_peers"),
+    }
+
+
 def test_profile_clusters_are_nearest_centres(spark):
     # Two well separated groups of areas over four figures, plus an area missing two figures.
     group_a = {"A1": 10.0, "A2": 11.0, "A3": 10.5}
