@@ -293,23 +293,36 @@ def _links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, percent: int)
     )
 
 
+def _lists(postings: DataFrame) -> DataFrame:
+    """(list, doc_id, n, at, shared): postings, with one list for all shingles of the same documents.
+
+    A passage that many documents share gives the same list once for each of its shingles, and
+    each would give the same pairs again. ``at`` is the document's first place among them. Lists
+    that fall together by chance only bring more pairs to compare.
+    """
+    members = postings.groupBy("shingle").agg(
+        F.xxhash64(F.count("*"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("list")
+    )
+    return postings.join(members, "shingle").groupBy("list", "doc_id", "n", "shared").agg(F.min("at").alias("at"))
+
+
 def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Postings with their components, of the shingles whose documents are in several.
+    """Postings with their components, of the lists whose documents are in several.
 
-    ``largest`` is the component with most documents in the shingle's list.
+    ``largest`` is the component with most documents in the list.
     """
     labelled = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
     lists = (
-        labelled.groupBy("shingle", "component")
+        labelled.groupBy("list", "component")
         .count()
-        .groupBy("shingle")
+        .groupBy("list")
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
         .drop("components")
     )
-    return stored(labelled.join(lists, "shingle"), "unsettled")
+    return stored(labelled.join(lists, "list"), "unsettled")
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -324,20 +337,20 @@ def _may_link(percent: int):
 
 
 def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Each posting with the most central document of its shingle and of about its size."""
+    """Each posting with the most central document of its list and of about its size."""
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     central = (
-        postings.groupBy("shingle", band.alias("band"))
+        postings.groupBy("list", band.alias("band"))
         .agg(F.max_by(F.struct("doc_id", "n", "component"), F.struct("shared", "n", "doc_id")).alias("hub"))
         .select(
-            "shingle",
+            "list",
             F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])).alias("band"),
             F.col("hub.doc_id").alias("other"),
             F.col("hub.n").alias("m"),
             F.col("hub.component").alias("other_component"),
         )
     )
-    return _pairs(postings.withColumn("band", band).join(central, ["shingle", "band"]).where(_may_link(percent)))
+    return _pairs(postings.withColumn("band", band).join(central, ["list", "band"]).where(_may_link(percent)))
 
 
 def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -350,7 +363,7 @@ def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) ->
 
     lists = postings.join(sketches.drop("sketch"), "doc_id")
     minor = lists.where("component <> largest").select(
-        "shingle",
+        "list",
         F.col("doc_id").alias("other"),
         F.col("n").alias("m"),
         F.col("at").alias("other_at"),
@@ -361,7 +374,7 @@ def _remaining_pairs(postings: DataFrame, sketches: DataFrame, percent: int) ->
     close = sum(words[1:], words[0]) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
     room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at"))
     early = room * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    return _pairs(lists.join(minor, "shingle").where(_may_link(percent) & once & early & close))
+    return _pairs(lists.join(minor, "list").where(_may_link(percent) & once & early & close))
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -409,7 +422,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
         profile.join(same.select("set_key", "first"), "set_key").where("doc_id > first").select("doc_id", "first"), "copies"
     )
     distinct = docs.join(copies.select("doc_id"), "doc_id", "left_anti")
-    postings = _postings(distinct, common[turn], -turn, percent)
+    postings = stored(_lists(_postings(distinct, common[turn], -turn, percent)), "lists")
 
     sketches = profile.join(copies, "doc_id", "left_anti").select("doc_id", "sketch", "short_sketch").dropDuplicates(["doc_id"])
     links = []
