@@ -137,11 +137,15 @@ def check_comparison_row(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, table_dir: str, geographies=FILTER_GEOGRAPHIES) -> DataFrame:
-    """Dashboard rows of the first indicator, limited to the given geographies when any."""
-    dash = dashboard_rows(spark, table_dir)
-    return views.dashboard_filter(
-        dash, indicator=views.first_indicator(dash), geographies=geographies
-    )
+    """Dashboard rows of the first indicator, limited to the given geographies when any.
+
+    All dashboard rows of an indicator come from its own curated rows, so only those are read: its
+    title, found first, is a constant that the Parquet scan filters by.
+    """
+    curated = curated_rows(spark, table_dir)
+    title = curated.agg(F.min("indicator_title")).first()[0]
+    chosen = curated.where(F.col("indicator_title") == F.lit(title))
+    return views.dashboard_filter(dashboard(chosen), geographies=geographies)
 
 
 def dashboard_filter(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -218,6 +222,11 @@ def region_vs_comparison_gap(spark: SparkSession, table_dir: str) -> DataFrame:
     return analytics.region_vs_comparison_gap(curated_rows(spark, table_dir))
 
 
+def region_gap_trend(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each region's yearly gap to the statewide comparison, newest extract."""
+    return analytics.region_gap_trend(region_vs_comparison_gap(spark, table_dir))
+
+
 def county_vs_region_gap(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each area's value beside its region's average and the difference, newest extract."""
     return analytics.county_vs_region_gap(curated_rows(spark, table_dir))
@@ -404,6 +413,11 @@ def extract_revision_diff(spark: SparkSession, table_dir: str) -> DataFrame:
     return history.extract_revision_diff(_raw(spark, table_dir))
 
 
+def area_rank_change(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rank of every area in the newest extract beside its rank in the one before."""
+    return history.area_rank_change(_raw(spark, table_dir))
+
+
 def value_revision_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per observation over all extracts: how long it was delivered, how often it changed."""
     return history.value_revision_history(_raw(spark, table_dir))

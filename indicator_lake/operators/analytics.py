@@ -40,6 +40,21 @@ def region_vs_comparison_gap(curated: DataFrame, labels: Labels = DEFAULT_LABELS
     ).withColumn("gap", F.col("region_value") - F.col("comparison_value"))
 
 
+def region_gap_trend(gaps: DataFrame) -> DataFrame:
+    """Per region and year, the mean gap to the statewide comparison, to show whether it grows.
+
+    ``gaps`` is the result of ``region_vs_comparison_gap``. Periods of one type with the same
+    midpoint year share a row; a gap of under a millionth is 0.
+    """
+    gap = F.col("region_value") - F.col("comparison_value")
+    return (
+        gaps.where(F.col("data_year_num").isNotNull() & F.col("gap").isNotNull())
+        .groupBy("indicator_title", "measurement", "data_year_period_type", "dsrip_region", "data_year_num")
+        .agg(F.avg("region_value").alias("region_value"), F.avg("comparison_value").alias("comparison_value"))
+        .withColumn("gap", F.when(F.abs(gap) < 1e-6, 0.0).otherwise(gap))
+    )
+
+
 def county_vs_region_gap(curated: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Each area's mean beside its region's mean per ``KEYS``, and their difference.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from indicator_lake.config import OBSERVATION_KEY
+from indicator_lake.config import DEFAULT_LABELS, OBSERVATION_KEY, Labels
 from indicator_lake.functions import extract_ordinal, lenient_double
 from indicator_lake.functions.numbers import exact_mean
 from indicator_lake.operators.curate import curate_rows, extract_folders
@@ -65,6 +65,44 @@ def extract_revision_diff(raw: DataFrame) -> DataFrame:
     return per_key.select(*OBSERVATION_KEY, "old_value", "new_value", kind.alias("change_kind"))
 
 
+def area_rank_change(raw: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Every area's rank by value, per indicator and period, in the newest and the previous extract.
+
+    Rank 1 has the greatest value and equal values share a rank; areas without a number have none.
+    A window holds the areas of one indicator and period.
+    """
+    values = (
+        extract_revision_diff(raw)
+        .where(F.col("geographic_area") != labels.state_total)
+        .select(
+            *OBSERVATION_KEY,
+            F.round("new_value", 9).alias("area_value"),
+            F.round("old_value", 9).alias("previous_value"),
+            "change_kind",
+        )
+    )
+
+    def rank(value: str):
+        number = F.when(~F.isnan(value), F.col(value))
+        order = Window.partitionBy("indicator_title", "data_year_title").orderBy(number.desc_nulls_last())
+        return F.when(number.isNotNull(), F.rank().over(order))
+
+    return (
+        values.withColumns({"area_rank": rank("area_value"), "previous_rank": rank("previous_value")})
+        .where(F.col("change_kind") != "removed")
+        .select(
+            "indicator_title",
+            "data_year_title",
+            "geographic_area",
+            "area_value",
+            "area_rank",
+            "previous_value",
+            "previous_rank",
+            (F.col("previous_rank") - F.col("area_rank")).alias("rank_change"),
+        )
+    )
+
+
 def value_revision_history(raw: DataFrame) -> DataFrame:
     """Per observation over all extracts: first and last extract, extracts present, and how many
     distinct values and texts it was delivered with."""

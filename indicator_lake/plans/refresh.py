@@ -8,7 +8,8 @@ matches what readers of the curated table see.
 Tables are replaced by snapshot swap by default: a run stopped at any point leaves each table
 either at its previous snapshot or at the new one, never empty or half written, and starting
 the job again from the beginning ends in the same state as one clean run. A run that stopped
-after publishing the curated table can instead resume from that published table.
+after publishing the curated table can instead resume from that published table; the snapshot's
+name tells which run published it, so an older one is never taken for it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from indicator_lake.config import DEFAULT_LABELS, Labels
 from indicator_lake.operators.curate import curate
 from indicator_lake.operators.rollups import dashboard
-from indicator_lake.plans.publish import publish_overwrite, publish_swap
+from indicator_lake.plans.publish import publish_overwrite, publish_swap, table_location
 from indicator_lake.sources.csv_extracts import recover_partitions
 
 SUMMARY_SCHEMA = T.StructType(
@@ -51,11 +52,13 @@ class RefreshConfig:
     labels: Labels = field(default=DEFAULT_LABELS)
     # "swap" publishes each table as a new snapshot folder; "overwrite" rewrites in place.
     publish_mode: str = "swap"
+    # Names one run over all its restarts; needed to resume it.
+    run_id: str = "snapshot"
 
 
 def _publish(cfg: RefreshConfig, df: DataFrame, table: str, location: str, inputs) -> DataFrame:
     if cfg.publish_mode == "swap":
-        return publish_swap(df, table, location, inputs)
+        return publish_swap(df, table, location, inputs, cfg.run_id)
     if cfg.publish_mode == "overwrite":
         return publish_overwrite(df, table, location, inputs)
     raise ValueError(f"unknown publish_mode {cfg.publish_mode!r}")
@@ -71,7 +74,7 @@ def _step(name: str, fn):
 def publish_curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
     """Register new extract folders, then build and publish the curated table."""
     _step("register new extracts", lambda: recover_partitions(spark, cfg.raw_table))
-    curated = curate(spark.table(cfg.raw_table), spark.table(cfg.lookup_table))
+    curated = _step("plan curated table", lambda: curate(spark.table(cfg.raw_table), spark.table(cfg.lookup_table)))
     inputs = (*cfg.raw_locations, cfg.dashboard_location)
     return _step(
         "publish curated table",
@@ -90,13 +93,21 @@ def publish_dashboard(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
     )
 
 
+def _published_by_this_run(spark: SparkSession, cfg: RefreshConfig) -> bool:
+    """Whether the curated table stands at a snapshot that this very run published."""
+    if cfg.run_id == RefreshConfig.run_id or cfg.publish_mode != "swap":
+        return False
+    snapshot = (table_location(spark, cfg.curated_table) or "").rstrip("/").rsplit("/", 1)[-1]
+    return snapshot.rsplit("-", 1)[0] == cfg.run_id
+
+
 def full_refresh(spark: SparkSession, cfg: RefreshConfig, resume: bool = False) -> DataFrame:
     """Run the refresh; returns one row per published table with its row count.
 
-    With ``resume`` and a curated table already published, the curated step is skipped and the
-    dashboard is rebuilt from the published curated table.
+    With ``resume``, the curated step is skipped if the run of this ``run_id`` has published the
+    curated table already; otherwise the refresh starts from the beginning.
     """
-    if resume and spark.catalog.tableExists(cfg.curated_table):
+    if resume and _published_by_this_run(spark, cfg):
         curated = spark.table(cfg.curated_table)
     else:
         curated = publish_curated(spark, cfg)

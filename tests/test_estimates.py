@@ -47,8 +47,8 @@ def _loo(values, i):
     if not others:
         return 0, None, None
     mean = sum(others) / len(others)
-    sd = statistics.pstdev(others)
-    z = (values[i] - mean) / sd if len(others) >= anomalies.MIN_PEERS and sd > 0 else None
+    sd = max(statistics.pstdev(others), 0.5)  # the rows are percentages
+    z = (values[i] - mean) / sd if len(others) >= anomalies.MIN_PEERS else None
     return len(others), mean, z
 
 
@@ -103,6 +103,16 @@ def test_anomaly_scores_match_leave_one_out(spark):
     assert not out[("A2", 2020)].is_anomaly
 
 
+@pytest.mark.parametrize("unit,value,flagged", [("Percent", 90.0, True), ("Percent", 10.1, False),
+                                                ("Rate per 10,000", 90.0, True), ("Rate per 10,000", 10.1, False)])
+def test_constant_peers_judge_a_far_value_only(spark, unit, value, flagged):
+    values = [10.0] * 7 + [value]
+    rows = [curated_row(geographic_area=f"A{i}", dsrip_region="R1", measurement=unit, rate_percent_num=v)
+            for i, v in enumerate(values)]
+    out = {r.geographic_area: r for r in anomalies.value_anomaly_flags(frame(spark, rows)).collect()}
+    assert [a for a, r in out.items() if r.is_anomaly] == (["A7"] if flagged else [])
+
+
 def test_forecast_matches_least_squares(spark):
     points = [
         ("I", "s1", 2015, 1.0), ("I", "s1", 2016, 2.5), ("I", "s1", 2017, 2.9),

@@ -8,7 +8,7 @@ import time
 import pytest
 
 from indicator_lake.config import KEYS
-from indicator_lake.operators import history, robust, rollups
+from indicator_lake.operators import analytics, history, robust, rollups
 from indicator_lake.schemas import RAW_COLUMNS
 from indicator_lake.streaming.sources import raw_file_stream
 
@@ -77,3 +77,31 @@ def test_files_with_old_timestamps_are_streamed(spark, tmp_path):
     finally:
         query.stop()
     assert spark.table("late_files").count() == 2
+
+
+def test_area_ranks_share_ties_and_skip_missing_values(spark):
+    def line(month, area, value):
+        values = {"indicator_title": "Births", "data_year_title": "2020", "geographic_area": area,
+                  "rate_percent": value, "extract_year": "2026", "extract_month": month}
+        return tuple(values.get(c) for c in RAW_COLUMNS)
+
+    rows = [line("01", a, v) for a, v in [("Ash", "1"), ("Birch", "2"), ("Gone", "9"), ("Elm", "s")]]
+    rows += [line("02", a, v) for a, v in [("Ash", "5"), ("Birch", "5"), ("Elm", "3"), ("New", "NaN"),
+                                           ("New York State", "99"), (None, "98")]]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = {r.geographic_area: (r.area_rank, r.previous_rank, r.rank_change) for r in history.area_rank_change(raw).collect()}
+    assert got == {"Ash": (1, 3, 2), "Birch": (1, 2, 1), "Elm": (3, None, None), "New": (None, None, None)}
+
+
+def test_gap_trend_averages_periods_of_one_year(spark):
+    schema = ("indicator_title string, measurement string, data_year_period_type string, dsrip_region string, "
+              "data_year_num int, region_value double, comparison_value double, gap double")
+    key = ("Births", "Percent", "multi_year", "North")
+    rows = [(*key, 2020, 4.0, 1.0, 3.0), (*key, 2020, 6.0, 2.0, 4.0), (*key, 2021, 1.0, 1.0 + 1e-9, -1e-9),
+            (*key, None, 1.0, 2.0, -1.0), (*key, 2022, None, 2.0, None)]
+    got = trend_by_year(spark.createDataFrame(rows, schema))
+    assert got == {2020: (5.0, 1.5, 3.5), 2021: (1.0, pytest.approx(1.0), 0.0)}
+
+
+def trend_by_year(gaps):
+    return {r.data_year_num: (r.region_value, r.comparison_value, r.gap) for r in analytics.region_gap_trend(gaps).collect()}
