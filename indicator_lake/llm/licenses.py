@@ -1,9 +1,12 @@
-"""Finding licence notices in documents, paragraph by paragraph.
+"""Finding licence notices in documents, on lines of their own and inside longer ones.
 
 A logistic regression over hashed words and word pairs tells the families apart. It is trained on
 the notices below, varied, and on ordinary paragraphs of the corpus. Its probabilities are
 calibrated on rows that it hasn't seen; where no family is likely enough, the family is unknown.
 Comparison with the notices of the family confirms a prediction.
+
+Ordinary words around a notice outvote it. So beside whole lines, the model judges every run of
+about a notice's length inside them.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ VARIANTS = 60
 EPOCHS = 150
 LIKELY = 0.5
 CONFIRMING = 0.5
+#: Words in a window; every notice fits into one with at most four other words.
+WIDTHS = (5, 10, 15, 20)
+WORDS_AT_ONCE = 1 << 14
 SEED = 7
 
 
@@ -96,8 +102,10 @@ class LicenceModel:
         for text in ordinary:  # those that hold a notice themselves teach nothing
             own = self._pairs([text])[0]
             if max(self.likeness(own, family) for family in range(len(NOTICES))) < CONFIRMING:
-                texts.append(text)
-                labels.append(len(FAMILIES) - 1)
+                words, width = text.split(), int(rng.choice(WIDTHS))
+                start = int(rng.integers(0, max(len(words) - width, 0) + 1))
+                texts += [text, " ".join(words[start : start + width])]
+                labels += [len(FAMILIES) - 1] * 2
         order = rng.permutation(len(texts))
         texts, labels = [texts[i] for i in order], np.array(labels)[order]
         kept = len(texts) * 4 // 5
@@ -138,14 +146,68 @@ class LicenceModel:
         """The largest share of a notice's words and pairs that a paragraph holds."""
         return max(float(np.isin(notice, own).mean()) for notice in self._notice_pairs[family])
 
+    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, end and chances of all windows within a line that are likely notices."""
+        line = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(FAMILIES))))]
+        for block in range(0, len(line), WORDS_AT_ONCE):
+            part = slice(block, block + WORDS_AT_ONCE + WIDTHS[-1] - 1)
+            h, own = words.hashes[part], line[part]
+            pairs = np.concatenate([h[:1], mix(h[:-1] * np.uint64(3) + h[1:])])
+            single, pair = (self.weights[(f & np.uint64(FEATURES - 1)).astype(np.int64)] for f in (h, pairs))
+            sums = np.zeros((len(h) + 1, len(FAMILIES)))
+            np.cumsum(single + pair, axis=0, out=sums[1:])
+            for width in WIDTHS:
+                first = np.arange(min(len(h) - width + 1, WORDS_AT_ONCE))
+                first = first[own[first] == own[first + width - 1]]
+                # the pair of a window's first word with the word before it lies outside
+                scores = (sums[first + width] - sums[first] - pair[first]) / np.sqrt(2 * width - 1) + self.bias
+                lead = scores[:, :-1].max(axis=1) - scores[:, -1]
+                near = lead > -self.temperature * np.log(len(NOTICES))  # below, no notice is likely
+                chances = _softmax(scores[near] / self.temperature)
+                likely = chances[:, -1] < LIKELY
+                first = first[near][likely] + block
+                found.append((first, first + width, chances[likely]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def notices(self, words: Words) -> list[tuple[int, str, float, float, bool]]:
+        """(line, family, probability, likeness, confirmed) of each family in each line.
+
+        Of overlapping candidates the best one counts. Confirmed families come first, then short
+        lines as a whole, then the likeness to a notice.
+        """
+        chances = self.probabilities(words)
+        whole = np.flatnonzero((chances[:, -1] < LIKELY) & (np.diff(words.first) > 0))
+        begins, ends, inner = self.windows(words)
+        begins, ends = np.concatenate([words.first[whole], begins]), np.concatenate([words.first[whole + 1], ends])
+        chances = np.concatenate([chances[whole], inner])
+        ranked = []
+        for i, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
+            family = int(np.argmax(chances[i, :-1]))
+            own = words.hashes[begin:end]
+            likeness = self.likeness(features(Words(own, np.array([0, len(own)]), own, own))[0], family)
+            name = FAMILIES[family] if chances[i, family] >= LIKELY else UNKNOWN
+            confirmed = likeness >= CONFIRMING
+            named = confirmed and name != UNKNOWN
+            own_line = i < len(whole) and end - begin <= WIDTHS[-1] and not named
+            line = int(np.searchsorted(words.first, begin, side="right")) - 1
+            rank = (named, own_line, likeness, begin - end, chances[i, family])
+            ranked.append((rank, begin, end, (line, name, float(chances[i, family]), likeness, confirmed)))
+        best, taken = {}, np.zeros(len(words.hashes), dtype=bool)
+        for _, begin, end, notice in sorted(ranked, reverse=True):
+            if not taken[begin:end].any():
+                taken[begin:end] = True
+                best.setdefault(notice[:2], notice)
+        return sorted(best.values())
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """The licence notices of every document, one row for each paragraph that is one.
+    """The licence notices of every document, one row for each family in each paragraph.
 
     Returns doc_id, paragraph (its number from 0), family, probability, likeness (the share of a
-    known notice that it holds) and confirmed. A paragraph is a line. Ordinary paragraphs for the
-    training come from TRAINING_DOCUMENTS documents chosen by a hash; every paragraph of every
-    document is classified. Null and empty texts have no notices.
+    known notice that it holds) and confirmed. A paragraph is a line, and a notice may stand anywhere
+    in it; of several of one family the best is returned. Ordinary paragraphs for the training come
+    from TRAINING_DOCUMENTS documents chosen by a hash; every paragraph of every document is
+    classified. Null and empty texts have no notices.
     """
     sample = (
         docs.where("text is not null")
@@ -170,16 +232,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
                 words = split_words(data, cuts, UNPUNCTUATED)
                 if not len(words.hashes):
                     continue
-                chances = model_.probabilities(words)
                 number = np.arange(len(text)) - np.searchsorted(text, text)
-                likely = (chances[:, -1] < LIKELY) & (np.diff(words.first) > 0)
-                for i in np.flatnonzero(likely):
-                    family = int(np.argmax(chances[i, :-1]))
-                    own = words.hashes[words.first[i] : words.first[i + 1]]
-                    found = features(Words(own, np.array([0, len(own)]), own, own))[0]
-                    likeness = model_.likeness(found, family)
-                    name = FAMILIES[family] if chances[i, family] >= LIKELY else UNKNOWN
-                    rows.append((start + text[i], number[i], name, chances[i, family], likeness, likeness >= CONFIRMING))
+                rows += [(start + text[i], number[i], *notice) for i, *notice in model_.notices(words)]
             found = pd.DataFrame(rows, columns=["row", *names[1:]])
             ids = batch["doc_id"].take(pa.array(found.pop("row"), pa.int64()))
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.bool_())
