@@ -5,7 +5,7 @@ shingles get a SimHash of their words. An index over blocks of the fingerprints
 within the radius, and the weighted similarity of the shingles decides.
 
 The benchmark is the query set: it is taken in blocks of bounded size, and each block is sent to
-all documents.
+all documents. How rare a shingle is always counts over the whole benchmark.
 """
 
 from __future__ import annotations
@@ -43,10 +43,11 @@ class Items:
     """A block of benchmark items with the index of their fingerprints.
 
     Fingerprints within RADIUS differ by at most RADIUS // BLOCKS bits in one of their blocks, so
-    each item is filed under all such values of each of its blocks.
+    each item is filed under all such values of each of its blocks. ``holders`` is what
+    ``shingle_holders`` returns for the whole benchmark; without it, this block is the whole.
     """
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], holders: tuple[int, np.ndarray, np.ndarray] | None = None):
         self.ids, self.words, self.sets = [], [], []
         for start, data, offsets in text_chunks(pa.array(texts, pa.string())):
             words = split_words(data, offsets, UNPUNCTUATED)
@@ -57,9 +58,12 @@ class Items:
                     self.words.append(own)
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
         parts = [self.shingles_of(w) for w in self.words]
-        self.known, holders = np.unique(np.concatenate([np.zeros(0, _U), *map(np.unique, parts)]), return_counts=True)
-        self.weights = np.log1p(len(parts) / holders)
-        self.new_weight = np.log1p(len(parts))
+        self.known, uses = np.unique(np.concatenate([np.zeros(0, _U), *map(np.unique, parts)]), return_counts=True)
+        total, common, counts = holders or (len(parts), self.known[uses > 1], uses[uses > 1])
+        self.new_weight = np.log1p(total)
+        self.common = np.append(common, ~_U(0))  # never empty
+        self.common_weights = np.append(np.log1p(total / counts), self.new_weight)
+        self.weights = self.weight(self.known)
         self.sets = [np.unique(p, return_counts=True) for p in parts]
         self.totals = np.array([self.weight(v) @ c for v, c in self.sets])
         prints = np.concatenate([np.zeros(0, _U), *(simhash(w[None, :]) for w in self.words)])
@@ -80,9 +84,9 @@ class Items:
         return ((prints >> _U(block * BLOCK_BITS)) & _U((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
     def weight(self, values: np.ndarray) -> np.ndarray:
-        """Rare shingles weigh more; those outside the benchmark count as the rarest."""
-        at = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
-        return np.where(self.known[at] == values, self.weights[at], self.new_weight)
+        """Rare shingles weigh more; those outside the benchmark count like those of one item."""
+        at = np.searchsorted(self.common, values)
+        return np.where(self.common[at] == values, self.common_weights[at], self.new_weight)
 
     def within_radius(self, prints: np.ndarray) -> np.ndarray:
         """Distinct (row of ``prints``, item) pairs within RADIUS."""
@@ -135,6 +139,28 @@ class Items:
         return shingles(Words(words, np.array([0, len(words)]), words, words), int(size))[0]
 
 
+def shingle_holders(benchmark: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of items with words, the shingles that several items hold, and how many hold each."""
+
+    def held(batches):
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch["text"]):
+                runs, first = shingles(split_words(data, offsets, UNPUNCTUATED))
+                items = [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:]) if b > a]
+                found = np.concatenate([np.zeros(0, _U), *items]).view(np.int64)
+                # one null for each item counts the items
+                column = pa.concat_arrays([pa.array(found), pa.nulls(len(items), pa.int64())])
+                yield pa.RecordBatch.from_arrays([column], ["shingle"])
+
+    counts = benchmark.select("text").mapInArrow(held, "shingle long").groupBy("shingle").count()
+    rows = counts.where("count > 1 or shingle is null").collect()
+    total = sum(r["count"] for r in rows if r.shingle is None)
+    common = np.array([r.shingle for r in rows if r.shingle is not None], np.int64).view(_U)
+    uses = np.array([r["count"] for r in rows if r.shingle is not None], np.int64)
+    order = np.argsort(common)
+    return total, common[order], uses[order]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that documents contain: doc_id, item_id, similarity and first_word.
 
@@ -148,10 +174,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     size = benchmark.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     blocks = 1 + max(size[0] // BLOCK_ITEMS, (size[1] or 0) // BLOCK_BYTES)
+    holders = shingle_holders(benchmark) if blocks > 1 else None
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        items = Items([r.item_id for r in rows], [r.text for r in rows])
+        items = Items([r.item_id for r in rows], [r.text for r in rows], holders)
         if items.ids:
             found = found.union(_search(docs, items, schema))
     return found
