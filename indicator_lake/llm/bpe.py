@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Texts are cut at spaces, and each distinct word is split into pieces once. The distinct pieces of
-many texts are merged together: their symbols lie in one flat array, and each round merges, in every piece at once, the pair that comes first in the merge list. Pairs are
-looked up by binary search over sorted pair keys.
+many texts are merged together: their symbols lie in one flat array, and each round merges, in
+every piece at once, the pair that comes first in the merge list. Pairs are looked up by binary
+search over sorted pair keys.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import types as T
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUTS = re.compile(r" (?=\S)")
-MAX_CACHED_CHARS = 1 << 23
-GROUP_BYTES = 1 << 23
+# Each worker keeps the ids of about this many characters of words, some 50 MB, and starts anew then.
+MAX_CACHED_CHARS = 1 << 21
+GROUP_BYTES = 1 << 21
 # A space before white space, of which cutting at every space could split a run.
 SPACE_THEN_SPACE = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NO_RANK = np.iinfo(np.int64).max
@@ -169,6 +171,9 @@ class BytePairs:
         tokens = np.frombuffer(ids, dtype="<u4")
         return gathered(self.bytes, self.starts[tokens], self.lengths[tokens]).tobytes().decode("utf-8", "replace")
 
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        return pa.array([None if i is None else self.decode(i) for i in ids.to_pylist()], pa.string())
+
 
 @lru_cache(maxsize=1)
 def _model(digest: str, definition) -> BytePairs:
@@ -211,6 +216,23 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else model().decode(i) for i in ids.to_pylist()], pa.string())
+        return model().decode_all(ids)
 
     return encoded.withColumn("text", decode("ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, n_tokens, ids and decoded text of every text, each encoded only once.
+
+    The same as ``decode_ids(encode_texts(docs))``, which Spark would plan with a second encoding.
+    Repeated rows each give a row, an empty table gives an empty one, and other columns are ignored.
+    """
+    model = _Shared(docs.sparkSession, tokenizer_path)
+
+    @F.arrow_udf(T.StructType().add("ids", T.BinaryType()).add("text", T.StringType()))
+    def both(texts: pa.Array) -> pa.Array:
+        ids = model().encode(texts)
+        return pa.StructArray.from_arrays([ids, model().decode_all(ids)], ["ids", "text"])
+
+    found = docs.select("doc_id", both("text").alias("both"))
+    return found.select("doc_id", (F.length("both.ids") / 4).cast("long").alias("n_tokens"), "both.ids", "both.text")

@@ -75,7 +75,7 @@ def encoded_texts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None
 def bpe_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """doc_id, n_tokens and digests of the ids and of the decoded text of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_FILE)
-    return bpe.decode_ids(bpe.encode_texts(docs, path), path).select(
+    return bpe.round_trip(docs, path).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 
