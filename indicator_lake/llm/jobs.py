@@ -22,6 +22,7 @@ from indicator_lake.llm import (
     token_counts,
     url_filter,
 )
+from indicator_lake.llm.storage import stored
 from indicator_lake.llm.url_filter import Rule
 from indicator_lake.sources.tables import read_table
 
@@ -59,11 +60,13 @@ def found_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    *base, random = [count(kind) for kind in secrets_scan.KINDS]
     return found.select(
         "doc_id",
-        *[count(kind) for kind in secrets_scan.KINDS],
+        *base,
         F.sha2(secrets_scan.listed(known), 256).alias("base_sha256"),
         secrets_scan.listed(F.col("spans")).alias("spans"),
+        random,
     )
 
 
@@ -73,11 +76,15 @@ def encoded_texts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None
 
 
 def bpe_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, n_tokens and digests of the ids and of the decoded text of every document."""
+    """doc_id, n_tokens and digests of the ids and of the decoded text of every document.
+
+    The digests are stored at once, so that workers get the texts in small batches.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_FILE)
-    return bpe.round_trip(docs, path).select(
+    digests = bpe.round_trip(docs, path).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
+    return stored(digests, "encoded")
 
 
 def counted_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
