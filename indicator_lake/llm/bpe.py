@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUTS = re.compile(r" (?=\S)")
-# Each worker keeps the ids of about this many characters of words, some 50 MB, and starts anew then.
-MAX_CACHED_CHARS = 1 << 21
-GROUP_BYTES = 1 << 21
+# Each worker keeps the ids of about this many characters of words, some 25 MB, and starts anew then.
+MAX_CACHED_CHARS = 1 << 20
+GROUP_BYTES = 1 << 19
 # A space before white space, of which cutting at every space could split a run.
 SPACE_THEN_SPACE = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NO_RANK = np.iinfo(np.int64).max

@@ -9,7 +9,7 @@ from indicator_lake.workspace import fresh_dir
 
 MAX_BROADCAST_KEYS = 2_000_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXTS_PER_BATCH = "1000"
+TEXTS_PER_BATCH = "250"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
