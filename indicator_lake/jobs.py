@@ -7,9 +7,12 @@ session's shared checkpoint folder (see ``workspace``) and return the table as r
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_lake import __version__
 from indicator_lake.config import DEFAULT_LABELS
 from indicator_lake.operators import (
     analytics,
@@ -24,7 +27,7 @@ from indicator_lake.operators import (
 )
 from indicator_lake.operators.curate import curate, latest_extract
 from indicator_lake.operators.rollups import dashboard, region_average, state_comparison_average
-from indicator_lake.plans import checks, views
+from indicator_lake.plans import checks, release, views
 from indicator_lake.plans.publish import publish_overwrite
 from indicator_lake.sources import tables
 from indicator_lake.workspace import fresh_dir, fresh_name, work_root
@@ -72,6 +75,33 @@ def dashboard_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return dashboard(curated_once(spark, table_dir))
 
 
+def released(spark: SparkSession, table_dir: str, table: str = "dashboard") -> DataFrame:
+    """A table of the folder's dashboard release (see ``plans.release``).
+
+    The release is made when there is none yet, or when the landed files have changed since. All
+    views read from it, so that only the first one after a delivery reads raw rows.
+    """
+    name = f"dashboard_{hashlib.sha256(table_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    location = f"{work_root(spark)}/indicator_lake/{name}"
+    paths = [tables.table_path(table_dir, t) for t in (tables.OBSERVATIONS, tables.LOOKUP)]
+    state = f"{__version__} {release.files_state(spark, *paths)}"
+    current = release.current_release(spark, location)
+    if current is None or current.inputs != state:
+        release.publish_release(dashboard_rows(spark, table_dir), name, location, [table_dir], state)
+        current = release.current_release(spark, location)
+    return current.table(spark, table)
+
+
+def dashboard_release(spark: SparkSession, table_dir: str, table: str = "dashboard", location: str | None = None) -> DataFrame:
+    """Release the dashboard and the viewer's tables as ``table`` and its siblings; one row per table.
+
+    Without a location, the release goes to one under the session's shared folder that is always
+    the same for a table name.
+    """
+    location = location or f"{work_root(spark)}/indicator_lake/releases/{table}"
+    return release.publish_release(dashboard_rows(spark, table_dir), table, location, [table_dir])
+
+
 # --- Curate and publish ---------------------------------------------------------------------
 
 
@@ -115,7 +145,7 @@ def state_comparison_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def check_row_types(spark: SparkSession, table_dir: str) -> DataFrame:
     """Dashboard rows per row type, showing that source, region and comparison rows exist."""
-    return checks.check_row_types(dashboard_rows(spark, table_dir))
+    return released(spark, table_dir, "row_types").orderBy(F.asc_nulls_last("geography_row_type"))
 
 
 def check_latest_extract(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -125,32 +155,32 @@ def check_latest_extract(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def check_geographies(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct selectable geographies of the dashboard with the row type each comes from."""
-    return checks.check_geographies(dashboard_rows(spark, table_dir))
+    return released(spark, table_dir, "geographies").orderBy(
+        F.asc_nulls_last("geography_row_type"), F.asc_nulls_last("geographic_area")
+    )
 
 
 def check_comparison_row(spark: SparkSession, table_dir: str) -> DataFrame:
     """The statewide comparison geography as found in the dashboard table."""
-    return checks.check_comparison_row(dashboard_rows(spark, table_dir))
+    return checks.check_comparison_row(released(spark, table_dir))
 
 
 # --- Dashboard views ------------------------------------------------------------------------
 
 
 def _filtered(spark: SparkSession, table_dir: str, geographies=FILTER_GEOGRAPHIES) -> DataFrame:
-    """Dashboard rows of the first indicator, limited to the given geographies when any.
+    """Released dashboard rows of the first indicator, limited to the given geographies when any.
 
-    All dashboard rows of an indicator come from its own curated rows, so only those are read: its
-    title, found first, is a constant that the Parquet scan filters by.
+    The indicator's title, found first, is a constant that the Parquet scan filters by.
     """
-    curated = curated_rows(spark, table_dir)
-    title = curated.agg(F.min("indicator_title")).first()[0]
-    chosen = curated.where(F.col("indicator_title") == F.lit(title))
-    return views.dashboard_filter(dashboard(chosen), geographies=geographies)
+    rows = released(spark, table_dir)
+    title = rows.agg(F.min("indicator_title")).first()[0]
+    return views.dashboard_filter(rows, indicator=F.lit(title), geographies=geographies)
 
 
-def dashboard_filter(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows of the first indicator for the state, the city, the comparison and one region."""
-    return _filtered(spark, table_dir)
+def dashboard_filter(spark: SparkSession, table_dir: str, geographies=FILTER_GEOGRAPHIES) -> DataFrame:
+    """Rows of the first indicator for the given geographies."""
+    return _filtered(spark, table_dir, geographies)
 
 
 def trend_series(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -186,17 +216,17 @@ def detail_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every indicator's drawable series with the years each covers."""
-    return views.series_catalog(dashboard_rows(spark, table_dir))
+    return released(spark, table_dir, "series")
 
 
 def control_options(spark: SparkSession, table_dir: str) -> DataFrame:
     """Choices of each dashboard control with the number of rows each selects."""
-    return views.control_options(dashboard_rows(spark, table_dir))
+    return released(spark, table_dir, "control_options")
 
 
 def trend_all_indicators(spark: SparkSession, table_dir: str) -> DataFrame:
     """Line-chart points of every indicator: mean value per indicator, year and series."""
-    return views.trend_all_indicators(dashboard_rows(spark, table_dir))
+    return released(spark, table_dir, "trend_points")
 
 
 def series_latest_value(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -209,9 +239,9 @@ def year_over_year_change(spark: SparkSession, table_dir: str) -> DataFrame:
     return views.year_over_year_change(trend_all_indicators(spark, table_dir))
 
 
-def geography_report_card(spark: SparkSession, table_dir: str) -> DataFrame:
+def geography_report_card(spark: SparkSession, table_dir: str, area: str = REPORT_CARD_AREA) -> DataFrame:
     """One area's latest values beside its region, the comparison row and the state total."""
-    return views.geography_report_card(dashboard_rows(spark, table_dir), REPORT_CARD_AREA)
+    return views.geography_report_card(released(spark, table_dir), area)
 
 
 # --- Comparisons ----------------------------------------------------------------------------

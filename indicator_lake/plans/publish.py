@@ -10,7 +10,10 @@ Two ways to replace a published table:
   the storage's own lifecycle rules, since this library removes nothing it did not make in the
   same run.
 
-Both refuse an output location that overlaps one of the job's inputs, because overwriting a
+``write_snapshot`` and ``switch_tables`` are the two halves of a swap, for jobs that stage several
+tables, look at them, and only then replace them all.
+
+All refuse an output location that overlaps one of the job's inputs, because overwriting a
 folder that is being read destroys the input half way through.
 """
 
@@ -66,6 +69,46 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def write_snapshot(
+    df: DataFrame, base_location: str, inputs: list[str] | tuple[str, ...] = (), label: str = "snapshot"
+) -> str:
+    """Write ``df`` to a new folder under ``base_location`` that no table points at yet."""
+    check_no_overlap(base_location, inputs)
+    snapshot = f"{base_location.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _writer(df).mode("errorifexists").save(snapshot)
+    return snapshot
+
+
+def _point(spark: SparkSession, table: str, location: str) -> None:
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+    else:
+        # Created with LOCATION rather than a path option: a path option would stay in the
+        # table's storage properties after SET LOCATION and keep the first snapshot readable.
+        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def switch_tables(spark: SparkSession, snapshots: dict[str, str]) -> None:
+    """Point each table at its snapshot folder; tables that don't exist yet are created.
+
+    If one can't be switched, those before it go back to where they were, or are dropped from
+    the catalog if they are new, and the error is raised.
+    """
+    before: dict[str, str | None] = {}
+    try:
+        for table, location in snapshots.items():
+            before[table] = table_location(spark, table)
+            _point(spark, table, location)
+    except Exception:
+        for table, location in before.items():
+            if location is not None:
+                _point(spark, table, location)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")  # external: its files stay
+        raise
+
+
 def publish_swap(
     df: DataFrame,
     table: str,
@@ -79,15 +122,6 @@ def publish_swap(
     previous snapshot in place and readable, and is raised to the caller. ``label`` starts the
     snapshot folder's name, so a caller can record which run produced a snapshot.
     """
-    check_no_overlap(base_location, inputs)
     spark = df.sparkSession
-    snapshot = f"{base_location.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    _writer(df).mode("errorifexists").save(snapshot)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{snapshot}'")
-    else:
-        # Created with LOCATION rather than a path option: a path option would stay in the
-        # table's storage properties after SET LOCATION and keep the first snapshot readable.
-        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{snapshot}'")
-    spark.catalog.refreshTable(table)
+    switch_tables(spark, {table: write_snapshot(df, base_location, inputs, label)})
     return spark.table(table)

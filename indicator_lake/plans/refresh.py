@@ -10,20 +10,35 @@ either at its previous snapshot or at the new one, never empty or half written,
 the job again from the beginning ends in the same state as one clean run. A run that stopped
 after publishing the curated table can instead resume from that published table; the snapshot's
 name tells which run published it, so an older one is never taken for it.
+
+``gated_refresh`` runs the quality checks first and refuses to publish when a blocking one fails.
+``logged_refresh`` keeps an audit table of all runs, failed ones included.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicator_lake.config import DEFAULT_LABELS, Labels
-from indicator_lake.operators.curate import curate
+from indicator_lake.operators.curate import curate_rows
+from indicator_lake.operators.quality import prepublish_quality_report
 from indicator_lake.operators.rollups import dashboard
-from indicator_lake.plans.publish import publish_overwrite, publish_swap, table_location
-from indicator_lake.sources.csv_extracts import recover_partitions
+from indicator_lake.plans.publish import (
+    check_no_overlap,
+    publish_overwrite,
+    publish_swap,
+    switch_tables,
+    table_location,
+    write_snapshot,
+)
+from indicator_lake.schemas import RAW_COLUMNS
+from indicator_lake.sources.csv_extracts import newest_extract_rows, recover_partitions
 
 SUMMARY_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
@@ -71,10 +86,25 @@ def _step(name: str, fn):
         raise RefreshError(name, exc) from exc
 
 
+def _curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
+    """The curated rows of the newest extract, which the catalog's partition names tell."""
+    return curate_rows(newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS), spark.table(cfg.lookup_table))
+
+
+def register_extracts(spark: SparkSession, cfg: RefreshConfig) -> None:
+    """Make newly landed extract folders visible in the raw table."""
+    _step("register new extracts", lambda: recover_partitions(spark, cfg.raw_table))
+
+
 def publish_curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
     """Register new extract folders, then build and publish the curated table."""
-    _step("register new extracts", lambda: recover_partitions(spark, cfg.raw_table))
-    curated = _step("plan curated table", lambda: curate(spark.table(cfg.raw_table), spark.table(cfg.lookup_table)))
+    register_extracts(spark, cfg)
+    return rebuild_curated(spark, cfg)
+
+
+def rebuild_curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
+    """Build and publish the curated table from the extract folders registered so far."""
+    curated = _step("plan curated table", lambda: _curated(spark, cfg))
     inputs = (*cfg.raw_locations, cfg.dashboard_location)
     return _step(
         "publish curated table",
@@ -117,3 +147,108 @@ def full_refresh(spark: SparkSession, cfg: RefreshConfig, resume: bool = False)
     return spark.createDataFrame(
         [("curated", curated_rows), ("dashboard", dashboard_rows)], SUMMARY_SCHEMA
     )
+
+
+# --- Refresh with quality checks ------------------------------------------------------------
+
+CHECKS = ("unmapped_area", "null_area", "bad_period", "unparsed_value", "duplicate_lookup_key", "split_extract")
+
+
+class RefreshRefused(RuntimeError):
+    """Blocking checks failed, so nothing was published; ``failed`` gives their offending counts."""
+
+    def __init__(self, failed: dict[str, int]):
+        super().__init__("refresh refused: " + ", ".join(f"{name} ({n})" for name, n in failed.items()))
+        self.failed = failed
+
+
+def gated_refresh(
+    spark: SparkSession,
+    cfg: RefreshConfig,
+    report_table: str,
+    report_location: str,
+    blocking: tuple[str, ...] = CHECKS,
+) -> DataFrame:
+    """Check the newest extract, then replace both tables, or neither; returns rows per table.
+
+    The report of all checks is written to ``report_table`` first, whatever it says, with a column
+    that tells which checks block. If a blocking one fails, ``RefreshRefused`` is raised. Otherwise
+    both tables are staged as new snapshots, the dashboard from the staged curated rows, and only
+    when both are complete do the published tables switch to them.
+    """
+    unknown = set(blocking) - set(CHECKS)
+    if unknown:
+        raise ValueError(f"unknown checks: {sorted(unknown)}")
+    register_extracts(spark, cfg)
+
+    def report() -> list:
+        raw = newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS)
+        found = prepublish_quality_report(raw, spark.table(cfg.lookup_table), cfg.labels)
+        found = found.withColumn("blocking", F.col("check_name").isin(*blocking))
+        return publish_swap(found, report_table, report_location, cfg.raw_locations, cfg.run_id).collect()
+
+    failed = {r.check_name: r.offending for r in _step("quality checks", report) if r.blocking and not r.passed}
+    if failed:
+        raise RefreshRefused(failed)
+
+    def stage() -> dict[str, str]:
+        check_no_overlap(cfg.curated_location, (*cfg.raw_locations, cfg.dashboard_location))
+        curated = write_snapshot(_curated(spark, cfg), cfg.curated_location, cfg.raw_locations, cfg.run_id)
+        rows = dashboard(spark.read.parquet(curated), cfg.labels)
+        dash = write_snapshot(rows, cfg.dashboard_location, cfg.raw_locations, cfg.run_id)
+        return {cfg.curated_table: curated, cfg.dashboard_table: dash}
+
+    staged = _step("stage both tables", stage)
+    _step("switch both tables", lambda: switch_tables(spark, staged))
+    counts = [(n, spark.table(t).count()) for n, t in (("curated", cfg.curated_table), ("dashboard", cfg.dashboard_table))]
+    return spark.createDataFrame(counts, SUMMARY_SCHEMA)
+
+
+# --- Refresh with an audit table ------------------------------------------------------------
+
+LOG_COLUMNS = "run_no int, step string, outcome string, rows_written long, started_at timestamp, message string"
+
+
+def refresh_log(spark: SparkSession, location: str) -> DataFrame:
+    """All runs that were logged at ``location``; empty before the first."""
+    try:
+        return spark.read.schema(LOG_COLUMNS).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_COLUMNS)
+
+
+def logged_refresh(spark: SparkSession, cfg: RefreshConfig, log_location: str) -> DataFrame:
+    """Run the full refresh and append its three steps to the log; returns rows per table.
+
+    Each run adds one row for each of ``register``, ``curate`` and ``dashboard``, in one file, and
+    never touches earlier ones. The outcome is ``succeeded``, ``failed`` with the error's message,
+    or ``skipped`` after a failure. The error still reaches the caller. Runs that share a log must
+    not overlap.
+    """
+    check_no_overlap(log_location, (*cfg.raw_locations, cfg.curated_location, cfg.dashboard_location))
+    run_no = 1 + (refresh_log(spark, log_location).agg(F.max("run_no")).first()[0] or 0)
+    steps = {
+        "register": lambda: register_extracts(spark, cfg),
+        "curate": lambda: rebuild_curated(spark, cfg).count(),
+        "dashboard": lambda: publish_dashboard(spark, cfg).count(),
+    }
+    rows, counts, error = [], [], None
+    for step, run in steps.items():
+        if error is not None:
+            rows.append((run_no, step, "skipped", 0, None, None))
+            continue
+        started = datetime.now(timezone.utc)
+        try:
+            written = run() or 0
+        except Exception as exc:
+            error = exc
+            rows.append((run_no, step, "failed", 0, started, str(exc)))
+        else:
+            rows.append((run_no, step, "succeeded", written, started, None))
+            counts.append((step, written))
+    spark.createDataFrame(rows, LOG_COLUMNS).coalesce(1).write.mode("append").parquet(log_location)
+    if error is not None:
+        raise error
+    return spark.createDataFrame([({"curate": "curated"}.get(s, s), n) for s, n in counts if s != "register"], SUMMARY_SCHEMA)
