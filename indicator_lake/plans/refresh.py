@@ -86,9 +86,18 @@ def _step(name: str, fn):
         raise RefreshError(name, exc) from exc
 
 
+def _lookup(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
+    """The lookup rows; none at all is an error, since every area would become its own region."""
+    spark.catalog.refreshTable(cfg.lookup_table)
+    lookup = spark.table(cfg.lookup_table)
+    if lookup.isEmpty():
+        raise ValueError(f"lookup table {cfg.lookup_table} has no rows")
+    return lookup
+
+
 def _curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
     """The curated rows of the newest extract, which the catalog's partition names tell."""
-    return curate_rows(newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS), spark.table(cfg.lookup_table))
+    return curate_rows(newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS), _lookup(spark, cfg))
 
 
 def register_extracts(spark: SparkSession, cfg: RefreshConfig) -> None:
@@ -183,7 +192,7 @@ def gated_refresh(
 
     def report() -> list:
         raw = newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS)
-        found = prepublish_quality_report(raw, spark.table(cfg.lookup_table), cfg.labels)
+        found = prepublish_quality_report(raw, _lookup(spark, cfg), cfg.labels)
         found = found.withColumn("blocking", F.col("check_name").isin(*blocking))
         return publish_swap(found, report_table, report_location, cfg.raw_locations, cfg.run_id).collect()
 
