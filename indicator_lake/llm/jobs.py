@@ -16,6 +16,7 @@ from indicator_lake.llm import (
     decontaminate,
     exact_dedup,
     jaccard_join,
+    lexical_search,
     licenses,
     quality,
     secrets_scan,
@@ -108,3 +109,9 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The licence notices in all documents."""
     return licenses.licence_notices(read_table(spark, table_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The documents that best match the words of every benchmark item."""
+    tables = (read_table(spark, table_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.ranked_documents(*tables)
