@@ -3,9 +3,10 @@
 A document is a sparse vector over the terms of all queries; its score for a query is the sum of
 its entries for the query's terms. Each task gathers its documents into trees of balls around their
 centres. No vector in a ball can score higher than the centre does plus the radius times the
-length of the query, so subtrees are taken best first and left out once that bound falls below the
-lowest of the best scores so far. The bound is rounded up, and scores at the leaves are exact
-integers, so the ranking is that of a comparison with every document.
+length of the query, nor higher than the centre plus the radii along the query's own terms. Subtrees
+are taken best first and left out once the lesser bound falls below the lowest of the best scores
+so far. Bounds are rounded up, and scores at the leaves are exact integers, so the ranking is that
+of a comparison with every document.
 
 The queries are taken in blocks of bounded size. Words are told apart by 64-bit hashes.
 """
@@ -32,7 +33,7 @@ BLOCK_ITEMS = 1000
 BLOCK_BYTES = 1 << 20
 TREE_DOCS = 4096
 TREE_ENTRIES = 1 << 20
-LEAF_DOCS = 128
+LEAF_DOCS = 64
 GROUPS = 256
 ROUNDING = 1e-9
 NO_ID = np.iinfo(np.int64).max
@@ -58,7 +59,11 @@ class Vectors:
 
 
 class Ball:
-    """A centre, a radius that reaches every vector, and two smaller balls or the vectors themselves."""
+    """A centre, radii that reach every vector, and two smaller balls or the vectors themselves.
+
+    ``radius`` is the greatest distance from the centre, and ``reach`` how far vectors exceed it in
+    each term.
+    """
 
     def __init__(self, vectors: Vectors, width: int):
         centre = np.bincount(vectors.terms, vectors.values, width) / len(vectors.ids)
@@ -66,7 +71,10 @@ class Ball:
         apart = norms - 2 * vectors.dot(centre) + centre @ centre
         self.radius = math.sqrt(max(apart.max(), 0) + ROUNDING * (norms.max() + centre @ centre))
         self.terms = np.flatnonzero(centre)
+        highest = np.zeros(width, np.int64)
+        np.maximum.at(highest, vectors.terms, vectors.values)
         self.centre = np.append(centre[self.terms], 0)
+        self.reach = np.append(highest[self.terms], 0) - self.centre
         self.vectors, self.parts = vectors, ()
         if len(vectors.ids) > LEAF_DOCS:
             farthest = vectors.take(np.array([np.argmax(apart)]))
@@ -80,8 +88,9 @@ class Ball:
         """No vector of the ball scores more for the sorted terms of a query."""
         at = np.searchsorted(self.terms, query)
         found = self.terms[np.minimum(at, len(self.terms) - 1)] == query
-        centre = self.centre[np.where(found, at, -1)].sum()
-        return (centre + math.sqrt(len(query)) * self.radius) * (1 + ROUNDING) + 1
+        at = np.where(found, at, -1)
+        apart = min(math.sqrt(len(query)) * self.radius, self.reach[at].sum())
+        return (self.centre[at].sum() + apart) * (1 + ROUNDING) + 1
 
 
 class Best:
