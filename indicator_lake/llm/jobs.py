@@ -18,6 +18,7 @@ from indicator_lake.llm import (
     jaccard_join,
     lexical_search,
     licenses,
+    phrases,
     quality,
     secrets_scan,
     token_counts,
@@ -115,3 +116,8 @@ def ranked_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The documents that best match the words of every benchmark item."""
     tables = (read_table(spark, table_dir, name) for name in ("documents", "benchmark"))
     return lexical_search.ranked_documents(*tables)
+
+
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return phrases.collocations(read_table(spark, table_dir, "documents"))
