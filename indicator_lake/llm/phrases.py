@@ -8,12 +8,14 @@ positions on by one word at once, and counts the states reached. The packets' co
 
 A packet holds the state of each position of many texts, 0 where no candidate begins. A phrase of
 k + 1 words is the state of its first k words, followed by the state of its last k. Tries hold a
-bounded number of candidates each; more candidates make more tries, never fewer phrases.
+bounded number of candidates each; more candidates make more tries, never fewer phrases. Words are
+told apart by 64-bit hashes, and only frequent ones are spelled out at the end.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,75 +35,107 @@ NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORDS = byte_table(b" \t" + PIECE_ENDS)
 ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
-PACKET_WORDS = 1 << 22
+PACKET_WORDS = 1 << 21
 TRIE_PHRASES = 1 << 20
 TRIED = 64
 WINDOW = 1024
 
+LANG_SIZES = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
+PACKETS = "states binary, sizes array<struct<lang: string, words: long>>"
+REPORTS = "first long, second long, uses long"
 MOVED = "states binary, moved binary, state long, first long, second long, uses long"
-MOVED_NAMES = [c.split()[0] for c in MOVED.split(", ")]
-PACKETS = "states binary, spelled array<struct<word: long, text: string, lang: string, uses: long>>, sizes array<struct<lang: string, words: long>>"
 
 
-def _seed(lang: str) -> np.uint64:
-    return np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)[0]
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packets of many texts: word hashes with a 0 before each piece, and the distinct words.
-
-    Words of different languages get different hashes.
-    """
-    held: list[tuple] = []
+def _seed(lang: str) -> np.uint64:
+    return np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)[0]
 
-    def packet() -> pa.RecordBatch:
-        states, words, texts, langs, uses = zip(*held)
-        held.clear()
-        distinct, first, at = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-        total = pa.array(np.bincount(at, np.concatenate(uses), len(distinct)).astype(np.int64))
-        texts, langs = (pa.concat_arrays(c).take(pa.array(first)) for c in (texts, langs))
-        sizes = pa.table({"lang": langs, "words": total}).group_by("lang").aggregate([("words", "sum")])
-        spelled = pa.StructArray.from_arrays([pa.array(distinct.view(np.int64)), texts, langs, total], ["word", "text", "lang", "uses"])
-        sizes = pa.StructArray.from_arrays([c.combine_chunks() for c in (sizes["lang"], sizes["words_sum"])], ["lang", "words"])
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (spelled, sizes)]
-        return pa.RecordBatch.from_arrays([pa.array([np.concatenate(states).tobytes()], pa.binary()), *lists], ["states", "spelled", "sizes"])
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Runs of texts: their words, lower-cased bytes, a hash of each word with its language, and the languages."""
     for batch in batches:
         for start, data, offsets in text_chunks(batch["text"]):
             words = split_words(data, offsets, WORDS)
-            if not len(words.hashes):
-                continue
-            text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-            ends = np.cumsum(ENDS[data])[words.starts]
-            opens = (np.diff(text, prepend=-1) != 0) | (np.diff(ends, prepend=-1) != 0)
-            langs = batch["lang"].slice(start, len(offsets) - 1).dictionary_encode()
-            seeds = np.array([_seed(lang) for lang in langs.dictionary.to_pylist()])
-            hashes = mix(words.hashes ^ seeds[langs.indices.to_numpy()[text]])
-            hashes[hashes == 0] = 1
-            states = np.zeros(len(hashes) + np.count_nonzero(opens), np.uint64)
-            states[np.arange(len(hashes)) + np.cumsum(opens)] = hashes
-            distinct, first, uses = np.unique(hashes, return_index=True, return_counts=True)
-            sizes = (words.ends - words.starts)[first]
-            letters = pa.py_buffer(gathered(WORDS[data], words.starts[first], sizes).tobytes())
-            bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32).tobytes())
-            spelled = pa.StringArray.from_buffers(len(first), bounds, letters)
-            held.append((states, distinct, spelled, langs.dictionary.take(langs.indices.take(pa.array(text[first]))), uses))
-            if sum(len(part[0]) for part in held) >= PACKET_WORDS:
-                yield packet()
+            if len(words.hashes):
+                langs = batch["lang"].slice(start, len(offsets) - 1).dictionary_encode()
+                code = np.repeat(langs.indices.to_numpy(), np.diff(words.first))
+                names = langs.dictionary.to_pylist()
+                hashes = mix(words.hashes ^ np.array([_seed(lang) for lang in names])[code])
+                hashes[hashes == 0] = 1
+                yield words, data, hashes, code, names
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets of many texts: word hashes with a 0 before each piece, and the words of each language."""
+    held, size, sizes = [], 0, Counter()
+
+    def packet() -> pa.RecordBatch:
+        langs = pa.array([[{"lang": lang, "words": n} for lang, n in sizes.items()]], LANG_SIZES)
+        return pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary()), langs], ["states", "sizes"])
+
+    for words, data, hashes, code, names in _words(batches):
+        text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+        ends = np.cumsum(ENDS[data])[words.starts]
+        opens = (np.diff(text, prepend=-1) != 0) | (np.diff(ends, prepend=-1) != 0)
+        states = np.zeros(len(hashes) + np.count_nonzero(opens), np.uint64)
+        states[np.arange(len(hashes)) + np.cumsum(opens)] = hashes
+        held.append(states)
+        size += len(states)
+        sizes.update(dict(zip(names, np.bincount(code, minlength=len(names)).tolist())))
+        if size >= PACKET_WORDS:
+            yield packet()
+            held, size, sizes = [], 0, Counter()
     if held:
         yield packet()
 
 
+def _spelled(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """The language and text of each word of ``words``, which has state and first, its hash."""
+    found, blocks = [], 1 + words.count() // TRIE_PHRASES
+    for block in range(blocks):
+        rows = words.where(F.pmod(F.xxhash64("first"), F.lit(blocks)) == block).select("first", "state").toPandas().to_numpy(np.int64)
+        rows = rows[np.argsort(rows[:, 0].view(np.uint64))] if len(rows) else np.zeros((1, 2), np.int64)
+        shared = docs.sparkSession.sparkContext.broadcast((rows[:, 0].copy().view(np.uint64), rows[:, 1].copy()))
+
+        def spell(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            known, numbers = shared.value
+            missing = numbers > 0
+            for words, data, hashes, code, names in _words(batches):
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                wanted = np.flatnonzero((known[place] == hashes) & missing[place])
+                place, first = np.unique(place[wanted], return_index=True)
+                missing[place] = False
+                at = wanted[first]
+                sizes = (words.ends - words.starts)[at]
+                bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32).tobytes())
+                texts = pa.StringArray.from_buffers(len(at), bounds, pa.py_buffer(gathered(WORDS[data], words.starts[at], sizes).tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[place]), pa.array(names).take(pa.array(code[at])), texts], ["state", "lang", "phrase"])
+
+        found.append(docs.mapInArrow(spell, "state long, lang string, phrase string"))
+    return reduce(DataFrame.unionAll, found).dropDuplicates(["state"])
+
+
 def pair_counts(states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of neighbouring states, 0 excepted, and how often each occurs."""
     at = np.flatnonzero((states[:-1] != 0) & (states[1:] != 0))
-    pairs, uses = np.unique(states[at] << np.uint64(32) | states[at + 1], return_counts=True)
+    pairs, uses = np.unique(states[at].astype(np.uint64) << np.uint64(32) | states[at + 1], return_counts=True)
     return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), uses
 
 
+def word_counts(states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct states, 0 excepted, a column of zeros, and how often each occurs."""
+    words, uses = np.unique(states[states != 0], return_counts=True)
+    return words, np.zeros_like(words), uses
+
+
 class Alphabet:
     """The first level: single words, found by their sorted hashes."""
 
+    states, count = np.uint64, staticmethod(word_counts)
+
     def __init__(self, first: np.ndarray, second: np.ndarray, offset: int):
         self.first, self.second, self.offset = first, second, offset
 
@@ -119,6 +153,8 @@ class Trie:
     first; both are numbered by their places in sorted lists. Phrase i gets the state offset + i.
     """
 
+    states, count = np.uint32, staticmethod(pair_counts)
+
     def __init__(self, first: np.ndarray, second: np.ndarray, offset: int):
         self.first, self.second, self.offset = first, second, offset
         self.parents, begins, parent, sizes = np.unique(first, return_index=True, return_inverse=True, return_counts=True)
@@ -177,46 +213,52 @@ def _advance(packets: DataFrame, candidates: DataFrame, level: type) -> tuple[Da
     for block in range(blocks):
         chosen = candidates.where(F.pmod(F.xxhash64("first", "second"), F.lit(blocks)) == block)
         rows = chosen.select("first", "second").toPandas().to_numpy(np.int64).view(np.uint64)
-        if not len(rows):
-            continue
         rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        shared = spark.sparkContext.broadcast(level(rows[:, 0].copy(), rows[:, 1].copy(), offset))
+        shared = spark.sparkContext.broadcast(level(rows[:, 0].copy(), rows[:, 1].copy(), offset) if len(rows) else None)
         offset += len(rows)
 
-        def move(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            uses = np.zeros(len(trie.first), np.int64)
+        def move(batches: Iterator[pa.RecordBatch], shared=shared, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
+            trie, names = shared.value, _names(MOVED)
+            uses = np.zeros(len(trie.first) if trie else 0, np.int64)
             for batch in batches:
                 for states, moved in zip(batch["states"], batch["moved"]):
-                    before = np.frombuffer(states.as_buffer(), np.uint64)
-                    after = np.frombuffer(moved.as_buffer(), np.uint64).copy() if moved.is_valid else np.zeros_like(before)
-                    at, child = trie.advance(before)
-                    after[at] = child + trie.offset
-                    uses += np.bincount(child, minlength=len(uses))
-                    columns = [pa.array([c], pa.binary()) for c in (states.as_py(), after.tobytes())]
-                    yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(1, pa.int64())] * 4], MOVED_NAMES)
+                    before = np.frombuffer(states.as_buffer(), level.states)
+                    after = np.frombuffer(moved.as_buffer(), np.uint32).copy() if moved.is_valid else np.zeros(len(before), np.uint32)
+                    if trie:
+                        at, child = trie.advance(before)
+                        after[at] = child + trie.offset
+                        uses += np.bincount(child, minlength=len(uses))
+                    if last:  # a run of zeros separates as well as one
+                        after = after[(after != 0) | (np.concatenate([[1], after[:-1]]) != 0)]
+                    columns = [pa.array([c], pa.binary()) for c in (None if last else states.as_py(), after.tobytes())]
+                    yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(1, pa.int64())] * 4], names)
             own = np.flatnonzero(uses)
-            numbers = (own + trie.offset, trie.first[own].view(np.int64), trie.second[own].view(np.int64), uses[own])
-            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(own), pa.binary())] * 2, *map(pa.array, numbers)], MOVED_NAMES)
+            if len(own):
+                numbers = (own + trie.offset, trie.first[own].view(np.int64), trie.second[own].view(np.int64), uses[own])
+                yield pa.RecordBatch.from_arrays([*[pa.nulls(len(own), pa.binary())] * 2, *map(pa.array, numbers)], names)
 
         both = stored(packets.mapInArrow(move, MOVED), "phrase_states")
-        packets = both.where("states is not null").select("states", "moved")
+        packets = both.where("moved is not null").select("states", "moved")
         counts.append(both.where("state is not null").groupBy("state", "first", "second").agg(F.sum("uses").alias("uses")))
-    return packets.select(F.col("moved").alias("states")), reduce(DataFrame.unionAll, counts) if counts else None
+    return packets.select(F.col("moved").alias("states")), reduce(DataFrame.unionAll, counts)
 
 
-def _reported_pairs(packets: DataFrame, least: int) -> DataFrame:
-    """Neighbouring states that occur at least ``least`` times in a packet, with their uses there."""
+def _candidates(packets: DataFrame, number: int, least: int, level: type) -> DataFrame:
+    """Words or pairs of neighbouring states that may occur ``least`` times in the ``number`` packets."""
+    # What occurs ``least`` times in all occurs this often in at least one packet.
+    reported = (least - 1) // max(number, 1) + 1
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for states in batch["states"]:
-                first, second, uses = pair_counts(np.frombuffer(states.as_buffer(), np.uint64))
-                often = uses >= least
-                columns = [pa.array(c[often].astype(np.int64)) for c in (first, second, uses)]
-                yield pa.RecordBatch.from_arrays(columns, ["first", "second", "uses"])
+                *pair, uses = level.count(np.frombuffer(states.as_buffer(), level.states))
+                often = uses >= reported
+                columns = [pa.array(c[often].view(np.int64)) for c in (*pair, uses)]
+                yield pa.RecordBatch.from_arrays(columns, _names(REPORTS))
 
-    return packets.mapInArrow(report, "first long, second long, uses long")
+    reports = packets.select("states").mapInArrow(report, REPORTS).groupBy("first", "second")
+    most = F.sum("uses") + (F.lit(number) - F.count("*")) * (reported - 1)
+    return reports.agg(most.alias("most")).where(F.col("most") >= least).select("first", "second")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -225,36 +267,28 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LO
     The first table has lang, phrase (its words joined by spaces), length and uses, the second lang
     and n, the number of all words.
     """
-    lang = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
-    packets = stored(docs.select(lang, "text").mapInArrow(_packed, PACKETS), "packets")
+    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    packets = stored(docs.mapInArrow(_packed, PACKETS), "packets")
     sizes = packets.select(F.explode("sizes").alias("s")).groupBy("s.lang").agg(F.sum("s.words").alias("n"))
-    number = packets.count()
-    # What occurs ``least`` times in all occurs this often in at least one packet.
-    reported = (least - 1) // max(number, 1) + 1
-    most = F.sum("uses") + (F.lit(number) - F.count("*")) * (reported - 1)
-
-    words = packets.select(F.explode(F.filter("spelled", lambda w: w["uses"] >= reported)).alias("w")).select("w.*")
-    candidates = words.groupBy(F.col("word").alias("first"), F.lit(0).cast("long").alias("second")).agg(
-        most.alias("most"), F.min("text").alias("phrase"), F.min("lang").alias("lang")
-    )
-    candidates = stored(candidates.where(F.col("most") >= least).withColumn("last", F.col("phrase")), "phrase_candidates")
-    levels, kind = [], Alphabet
+    number, levels = packets.count(), []
     for length in range(1, longest + 1):
-        packets, counts = _advance(packets, candidates, kind)
-        if counts is None:
-            break
-        level = candidates.drop("most").join(counts.where(F.col("uses") >= least), ["first", "second"])
-        level = stored(level.select("state", "lang", "phrase", "last", "uses", F.lit(length).alias("length")), "phrases")
-        levels.append(level)
-        if length < longest:
-            pairs = _reported_pairs(packets, reported).groupBy("first", "second").agg(most.alias("most")).where(F.col("most") >= least)
-            start = level.select(F.col("state").alias("first"), "lang", F.col("phrase").alias("start"))
-            end = level.select(F.col("state").alias("second"), "last")
-            joined = pairs.join(start, "first").join(end, "second").withColumn("phrase", F.concat_ws(" ", "start", "last"))
-            candidates, kind = stored(joined.drop("start"), "phrase_candidates"), Trie
-    schema = "lang string, phrase string, length int, uses long"
-    found = [level.select("lang", "phrase", "length", "uses") for level in levels]
-    return reduce(DataFrame.unionAll, found, docs.sparkSession.createDataFrame([], schema)), sizes
+        level = Trie if levels else Alphabet
+        candidates = _candidates(packets, number, least, level)
+        for part in ("first", "second") if levels else ():
+            candidates = candidates.join(levels[-1].select(F.col("state").alias(part)), part, "left_semi")
+        packets, counts = _advance(packets, stored(candidates, "phrase_candidates"), level)
+        levels.append(stored(counts.where(F.col("uses") >= least), "phrases"))
+
+    spelled = stored(_spelled(docs, levels[0]), "words").withColumn("last", F.col("phrase"))
+    found = []
+    for length, level in enumerate(levels, 1):
+        if length > 1:
+            start = spelled.select(F.col("state").alias("first"), "lang", F.col("phrase").alias("start"))
+            end = spelled.select(F.col("state").alias("second"), "last")
+            joined = level.join(start, "first").join(end, "second")
+            spelled = stored(joined.select("state", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last"), "spelled")
+        found.append(level.join(spelled, "state").select("lang", "phrase", F.lit(length).alias("length"), "uses"))
+    return stored(reduce(DataFrame.unionAll, found), "frequent_phrases"), sizes
 
 
 def collocations(docs: DataFrame, least: int = LEAST_USES, shown: int = SHOWN) -> DataFrame:
