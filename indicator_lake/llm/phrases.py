@@ -1,10 +1,11 @@
 """Phrases whose words occur together more often than chance, by level-wise tries.
 
-A phrase can only be frequent if its parts are. So words are counted first, then phrases of two
-words, and so on. For each length, candidates are phrases that occur and whose two shorter parts
-were candidates; a first pass leaves out those that too few packets of text report. The others go
-into double-array tries, which are broadcast. In each packet numpy moves the states of all text
-positions on by one word at once, and counts the states reached. The packets' counts are summed.
+A phrase can only be frequent if its parts are. So words come first, then phrases of two words, and
+so on. For each length, candidates are phrases that occur often enough where both of their shorter
+parts are frequent. They are listed from the text, because all that could be joined from frequent
+parts would be the square of the common words. They go into double-array tries, which are
+broadcast. In each packet of text numpy moves the states of all positions on by one word at once,
+and counts the states reached. The packets' counts are summed.
 
 A packet holds the state of each position of many texts, 0 where no candidate begins. A phrase of
 k + 1 words is the state of its first k words, followed by the state of its last k. Tries hold a
@@ -35,14 +36,15 @@ NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORDS = byte_table(b" \t" + PIECE_ENDS)
 ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
-PACKET_WORDS = 1 << 21
+PACKET_WORDS = 1 << 20
+MERGED_REPORTS = 1 << 21
 TRIE_PHRASES = 1 << 20
 TRIED = 64
 WINDOW = 1024
 
 LANG_SIZES = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
 PACKETS = "states binary, sizes array<struct<lang: string, words: long>>"
-REPORTS = "first long, second long, uses long"
+REPORTS = "phrase long, uses long"
 MOVED = "states binary, moved binary, state long, first long, second long, uses long"
 
 
@@ -118,23 +120,21 @@ def _spelled(docs: DataFrame, words: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, found).dropDuplicates(["state"])
 
 
-def pair_counts(states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring states, 0 excepted, and how often each occurs."""
-    at = np.flatnonzero((states[:-1] != 0) & (states[1:] != 0))
-    pairs, uses = np.unique(states[at].astype(np.uint64) << np.uint64(32) | states[at + 1], return_counts=True)
-    return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), uses
+def words_in(states: np.ndarray) -> np.ndarray:
+    """All states but 0."""
+    return states[states != 0]
 
 
-def word_counts(states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct states, 0 excepted, a column of zeros, and how often each occurs."""
-    words, uses = np.unique(states[states != 0], return_counts=True)
-    return words, np.zeros_like(words), uses
+def pairs_in(states: np.ndarray) -> np.ndarray:
+    """All pairs of neighbouring states, 0 excepted, the first in the upper half of each number."""
+    at = np.flatnonzero((states[:-1] != 0) & (states[1:] != 0))
+    return states[at].astype(np.uint64) << np.uint64(32) | states[at + 1]
 
 
 class Alphabet:
     """The first level: single words, found by their sorted hashes."""
 
-    states, count = np.uint64, staticmethod(word_counts)
+    states, phrases_in = np.uint64, staticmethod(words_in)
 
     def __init__(self, first: np.ndarray, second: np.ndarray, offset: int):
         self.first, self.second, self.offset = first, second, offset
@@ -153,7 +153,7 @@ class Trie:
     first; both are numbered by their places in sorted lists. Phrase i gets the state offset + i.
     """
 
-    states, count = np.uint32, staticmethod(pair_counts)
+    states, phrases_in = np.uint32, staticmethod(pairs_in)
 
     def __init__(self, first: np.ndarray, second: np.ndarray, offset: int):
         self.first, self.second, self.offset = first, second, offset
@@ -243,26 +243,39 @@ def _advance(packets: DataFrame, candidates: DataFrame, level: type) -> tuple[Da
     return packets.select(F.col("moved").alias("states")), reduce(DataFrame.unionAll, counts)
 
 
-def _candidates(packets: DataFrame, number: int, least: int, level: type) -> DataFrame:
-    """Words or pairs of neighbouring states that may occur ``least`` times in the ``number`` packets."""
-    # What occurs ``least`` times in all occurs this often in at least one packet.
-    reported = (least - 1) // max(number, 1) + 1
+def _candidates(packets: DataFrame, least: int, level: type) -> DataFrame:
+    """Words, or pairs of neighbouring states, that occur at least ``least`` times."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, uses = [], []
+
+        def merged() -> pa.RecordBatch:
+            values, at = np.unique(np.concatenate(phrases), return_inverse=True)
+            total = np.bincount(at, np.concatenate(uses), len(values)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(total)], _names(REPORTS))
+
         for batch in batches:
             for states in batch["states"]:
-                *pair, uses = level.count(np.frombuffer(states.as_buffer(), level.states))
-                often = uses >= reported
-                columns = [pa.array(c[often].view(np.int64)) for c in (*pair, uses)]
-                yield pa.RecordBatch.from_arrays(columns, _names(REPORTS))
-
-    reports = packets.select("states").mapInArrow(report, REPORTS).groupBy("first", "second")
-    most = F.sum("uses") + (F.lit(number) - F.count("*")) * (reported - 1)
-    return reports.agg(most.alias("most")).where(F.col("most") >= least).select("first", "second")
+                found = np.unique(level.phrases_in(np.frombuffer(states.as_buffer(), level.states)), return_counts=True)
+                phrases.append(found[0])
+                uses.append(found[1])
+                if sum(map(len, phrases)) >= MERGED_REPORTS:
+                    yield merged()
+                    phrases, uses = [], []
+        if phrases:
+            yield merged()
+
+    reports = packets.select("states").mapInArrow(report, REPORTS).groupBy("phrase").agg(F.sum("uses").alias("uses"))
+    often = reports.where(F.col("uses") >= least)
+    if level is Alphabet:
+        return often.select(F.col("phrase").alias("first"), F.lit(0).cast("long").alias("second"))
+    return often.select(
+        F.shiftrightunsigned("phrase", 32).alias("first"), F.col("phrase").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second")
+    )
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``longest`` words with at least ``least`` uses, and each language's size.
+    """Phrases of up to ``longest`` words with at least ``least`` uses, their words, and each language's size.
 
     The first table has lang, phrase (its words joined by spaces), length and uses, the second lang
     and n, the number of all words.
@@ -270,16 +283,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LO
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     packets = stored(docs.mapInArrow(_packed, PACKETS), "packets")
     sizes = packets.select(F.explode("sizes").alias("s")).groupBy("s.lang").agg(F.sum("s.words").alias("n"))
-    number, levels = packets.count(), []
+    levels = []
     for length in range(1, longest + 1):
         level = Trie if levels else Alphabet
-        candidates = _candidates(packets, number, least, level)
-        for part in ("first", "second") if levels else ():
-            candidates = candidates.join(levels[-1].select(F.col("state").alias(part)), part, "left_semi")
-        packets, counts = _advance(packets, stored(candidates, "phrase_candidates"), level)
+        candidates = stored(_candidates(packets, least, level), "phrase_candidates")
+        packets, counts = _advance(packets, candidates, level)
         levels.append(stored(counts.where(F.col("uses") >= least), "phrases"))
 
-    spelled = stored(_spelled(docs, levels[0]), "words").withColumn("last", F.col("phrase"))
+    # Words that are in no longer phrase aren't part of any cut either.
+    inside = levels[1].select(F.explode(F.array("first", "second")).alias("state")).distinct()
+    spelled = stored(_spelled(docs, levels[0].join(inside, "state", "left_semi")), "words").withColumn("last", F.col("phrase"))
     found = []
     for length, level in enumerate(levels, 1):
         if length > 1:
