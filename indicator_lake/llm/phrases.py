@@ -42,10 +42,12 @@ TRIE_PHRASES = 1 << 20
 TRIED = 64
 WINDOW = 1024
 
-LANG_SIZES = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-PACKETS = "states binary, sizes array<struct<lang: string, words: long>>"
+SPELLED = "state long, lang string, phrase string, n long"
 REPORTS = "phrase long, uses long"
-MOVED = "states binary, moved binary, state long, first long, second long, uses long"
+MOVED = "states binary, moved binary, chunk long, uses binary"
+STATES = "state long, first long, second long, uses long"
+CHUNK = 1 << 12
+GROUPS = 256
 
 
 def _names(schema: str) -> list[str]:
@@ -71,14 +73,9 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packets of many texts: word hashes with a 0 before each piece, and the words of each language."""
-    held, size, sizes = [], 0, Counter()
-
-    def packet() -> pa.RecordBatch:
-        langs = pa.array([[{"lang": lang, "words": n} for lang, n in sizes.items()]], LANG_SIZES)
-        return pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary()), langs], ["states", "sizes"])
-
-    for words, data, hashes, code, names in _words(batches):
+    """Packets of many texts: word hashes with a 0 before each piece."""
+    held, size = [], 0
+    for words, data, hashes, *_ in _words(batches):
         text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
         ends = np.cumsum(ENDS[data])[words.starts]
         opens = (np.diff(text, prepend=-1) != 0) | (np.diff(ends, prepend=-1) != 0)
@@ -86,25 +83,31 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states[np.arange(len(hashes)) + np.cumsum(opens)] = hashes
         held.append(states)
         size += len(states)
-        sizes.update(dict(zip(names, np.bincount(code, minlength=len(names)).tolist())))
         if size >= PACKET_WORDS:
-            yield packet()
-            held, size, sizes = [], 0, Counter()
+            yield _packet(np.concatenate(held))
+            held, size = [], 0
     if held:
-        yield packet()
+        yield _packet(np.concatenate(held))
+
+
+def _packet(states: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([states.tobytes()], pa.binary()), pa.nulls(1, pa.binary())], ["states", "moved"])
 
 
 def _spelled(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """The language and text of each word of ``words``, which has state and first, its hash."""
+    """The language and text of each word of ``words``, which has state and first, its hash.
+
+    Rows without a state give the number of all words of a language, as ``n``.
+    """
     found, blocks = [], 1 + words.count() // TRIE_PHRASES
     for block in range(blocks):
         rows = words.where(F.pmod(F.xxhash64("first"), F.lit(blocks)) == block).select("first", "state").toPandas().to_numpy(np.int64)
         rows = rows[np.argsort(rows[:, 0].view(np.uint64))] if len(rows) else np.zeros((1, 2), np.int64)
         shared = docs.sparkSession.sparkContext.broadcast((rows[:, 0].copy().view(np.uint64), rows[:, 1].copy()))
 
-        def spell(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def spell(batches: Iterator[pa.RecordBatch], shared=shared, counts=block == 0) -> Iterator[pa.RecordBatch]:
             known, numbers = shared.value
-            missing = numbers > 0
+            missing, total = numbers > 0, Counter()
             for words, data, hashes, code, names in _words(batches):
                 place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 wanted = np.flatnonzero((known[place] == hashes) & missing[place])
@@ -114,10 +117,16 @@ def _spelled(docs: DataFrame, words: DataFrame) -> DataFrame:
                 sizes = (words.ends - words.starts)[at]
                 bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32).tobytes())
                 texts = pa.StringArray.from_buffers(len(at), bounds, pa.py_buffer(gathered(WORDS[data], words.starts[at], sizes).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(numbers[place]), pa.array(names).take(pa.array(code[at])), texts], ["state", "lang", "phrase"])
+                total.update(dict(zip(names, np.bincount(code, minlength=len(names)).tolist())))
+                langs = pa.array(names).take(pa.array(code[at]))
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[place]), langs, texts, pa.nulls(len(at), pa.int64())], _names(SPELLED))
+            if counts and total:
+                blank = [pa.nulls(len(total), t) for t in (pa.int64(), pa.string())]
+                langs, n = pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())
+                yield pa.RecordBatch.from_arrays([blank[0], langs, blank[1], n], _names(SPELLED))
 
-        found.append(docs.mapInArrow(spell, "state long, lang string, phrase string"))
-    return reduce(DataFrame.unionAll, found).dropDuplicates(["state"])
+        found.append(docs.mapInArrow(spell, SPELLED))
+    return reduce(DataFrame.unionAll, found)
 
 
 def words_in(states: np.ndarray) -> np.ndarray:
@@ -202,6 +211,27 @@ class Trie:
         return at[found], self.child[slots[found]]
 
 
+def _summed(parts: DataFrame, shared, offset: int) -> DataFrame:
+    """The state, parts and uses of each phrase of a trie, from the counts of all tasks.
+
+    Counts come in chunks of CHUNK phrases. Those of some tasks are added first, so that no group
+    holds a chunk of every task.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(u.as_buffer(), np.int64) for u in table["uses"])
+        return pa.table({"chunk": table["chunk"][:1], "uses": pa.array([total.tobytes()], pa.binary())})
+
+    def listed(table: pa.Table) -> pa.Table:
+        uses = np.frombuffer(add(table)["uses"][0].as_buffer(), np.int64)
+        at = table["chunk"][0].as_py() * CHUNK + np.arange(len(uses))
+        columns = (at + offset, shared.value.first[at].view(np.int64), shared.value.second[at].view(np.int64), uses)
+        return pa.table([pa.array(c) for c in columns], _names(STATES))
+
+    some = parts.select("chunk", "uses", F.pmod(F.xxhash64("uses"), F.lit(GROUPS)).alias("some")).groupBy("chunk", "some")
+    return some.applyInArrow(add, "chunk long, uses binary").groupBy("chunk").applyInArrow(listed, STATES)
+
+
 def _advance(packets: DataFrame, candidates: DataFrame, level: type) -> tuple[DataFrame, DataFrame]:
     """Packets with the states of the candidates, and each candidate's state and uses.
 
@@ -209,18 +239,17 @@ def _advance(packets: DataFrame, candidates: DataFrame, level: type) -> tuple[Da
     """
     spark, counts = packets.sparkSession, []
     blocks, offset = 1 + candidates.count() // TRIE_PHRASES, 1
-    packets = packets.select("states", F.lit(None).cast("binary").alias("moved"))
     for block in range(blocks):
         chosen = candidates.where(F.pmod(F.xxhash64("first", "second"), F.lit(blocks)) == block)
         rows = chosen.select("first", "second").toPandas().to_numpy(np.int64).view(np.uint64)
         rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
         shared = spark.sparkContext.broadcast(level(rows[:, 0].copy(), rows[:, 1].copy(), offset) if len(rows) else None)
-        offset += len(rows)
+        opened = _packed if level is Alphabet and block == 0 else iter
 
-        def move(batches: Iterator[pa.RecordBatch], shared=shared, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
-            trie, names = shared.value, _names(MOVED)
+        def move(batches: Iterator[pa.RecordBatch], shared=shared, opened=opened, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
+            trie = shared.value
             uses = np.zeros(len(trie.first) if trie else 0, np.int64)
-            for batch in batches:
+            for batch in opened(batches):
                 for states, moved in zip(batch["states"], batch["moved"]):
                     before = np.frombuffer(states.as_buffer(), level.states)
                     after = np.frombuffer(moved.as_buffer(), np.uint32).copy() if moved.is_valid else np.zeros(len(before), np.uint32)
@@ -231,16 +260,17 @@ def _advance(packets: DataFrame, candidates: DataFrame, level: type) -> tuple[Da
                     if last:  # a run of zeros separates as well as one
                         after = after[(after != 0) | (np.concatenate([[1], after[:-1]]) != 0)]
                     columns = [pa.array([c], pa.binary()) for c in (None if last else states.as_py(), after.tobytes())]
-                    yield pa.RecordBatch.from_arrays([*columns, *[pa.nulls(1, pa.int64())] * 4], names)
-            own = np.flatnonzero(uses)
-            if len(own):
-                numbers = (own + trie.offset, trie.first[own].view(np.int64), trie.second[own].view(np.int64), uses[own])
-                yield pa.RecordBatch.from_arrays([*[pa.nulls(len(own), pa.binary())] * 2, *map(pa.array, numbers)], names)
+                    yield pa.RecordBatch.from_arrays([*columns, pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary())], _names(MOVED))
+            if uses.any():
+                chunks = [uses[i : i + CHUNK].tobytes() for i in range(0, len(uses), CHUNK)]
+                blank = pa.nulls(len(chunks), pa.binary())
+                yield pa.RecordBatch.from_arrays([blank, blank, pa.array(range(len(chunks)), pa.int64()), pa.array(chunks, pa.binary())], _names(MOVED))
 
         both = stored(packets.mapInArrow(move, MOVED), "phrase_states")
         packets = both.where("moved is not null").select("states", "moved")
-        counts.append(both.where("state is not null").groupBy("state", "first", "second").agg(F.sum("uses").alias("uses")))
-    return packets.select(F.col("moved").alias("states")), reduce(DataFrame.unionAll, counts)
+        counts.append(_summed(both.where("chunk is not null"), shared, offset))
+        offset += len(rows)
+    return packets.select(F.col("moved").alias("states"), F.lit(None).cast("binary").alias("moved")), reduce(DataFrame.unionAll, counts)
 
 
 def _candidates(packets: DataFrame, least: int, level: type) -> DataFrame:
@@ -254,7 +284,7 @@ def _candidates(packets: DataFrame, least: int, level: type) -> DataFrame:
             total = np.bincount(at, np.concatenate(uses), len(values)).astype(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(total)], _names(REPORTS))
 
-        for batch in batches:
+        for batch in _packed(batches) if level is Alphabet else batches:
             for states in batch["states"]:
                 found = np.unique(level.phrases_in(np.frombuffer(states.as_buffer(), level.states)), return_counts=True)
                 phrases.append(found[0])
@@ -265,7 +295,7 @@ def _candidates(packets: DataFrame, least: int, level: type) -> DataFrame:
         if phrases:
             yield merged()
 
-    reports = packets.select("states").mapInArrow(report, REPORTS).groupBy("phrase").agg(F.sum("uses").alias("uses"))
+    reports = packets.mapInArrow(report, REPORTS).groupBy("phrase").agg(F.sum("uses").alias("uses"))
     often = reports.where(F.col("uses") >= least)
     if level is Alphabet:
         return often.select(F.col("phrase").alias("first"), F.lit(0).cast("long").alias("second"))
@@ -281,9 +311,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LO
     and n, the number of all words.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    packets = stored(docs.mapInArrow(_packed, PACKETS), "packets")
-    sizes = packets.select(F.explode("sizes").alias("s")).groupBy("s.lang").agg(F.sum("s.words").alias("n"))
-    levels = []
+    packets, levels = docs, []  # the first level reads the texts themselves
     for length in range(1, longest + 1):
         level = Trie if levels else Alphabet
         candidates = stored(_candidates(packets, least, level), "phrase_candidates")
@@ -292,7 +320,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_USES, longest: int = LO
 
     # Words that are in no longer phrase aren't part of any cut either.
     inside = levels[1].select(F.explode(F.array("first", "second")).alias("state")).distinct()
-    spelled = stored(_spelled(docs, levels[0].join(inside, "state", "left_semi")), "words").withColumn("last", F.col("phrase"))
+    words = stored(_spelled(docs, levels[0].join(inside, "state", "left_semi")), "words")
+    sizes = words.where("state is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    spelled = words.where("state is not null").dropDuplicates(["state"]).select("state", "lang", "phrase", F.col("phrase").alias("last"))
     found = []
     for length, level in enumerate(levels, 1):
         if length > 1:
