@@ -18,6 +18,7 @@ from indicator_lake.llm import (
     jaccard_join,
     lexical_search,
     licenses,
+    personal_data,
     phrases,
     quality,
     secrets_scan,
@@ -121,3 +122,12 @@ def ranked_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
     """The phrases of each language whose words go together most."""
     return phrases.collocations(read_table(spark, table_dir, "documents"))
+
+
+def found_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The personal data of every document: counts and a digest of the known forms, and all spans."""
+    found = personal_data.personal_data(read_table(spark, table_dir, "documents"))
+    known = F.filter("spans", lambda s: s["known"])
+    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    digest = F.sha2(personal_data.listed(known), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))
