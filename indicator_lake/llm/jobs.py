@@ -128,6 +128,9 @@ def found_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
     """The personal data of every document: counts and a digest of the known forms, and all spans."""
     found = personal_data.personal_data(read_table(spark, table_dir, "documents"))
     known = F.filter("spans", lambda s: s["known"])
-    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+
+    def count(kind: str):
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     digest = F.sha2(personal_data.listed(known), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, personal_data.KINDS), digest, personal_data.listed(F.col("spans")).alias("spans"))
