@@ -17,6 +17,8 @@ from indicator_lake.config import DEFAULT_LABELS
 from indicator_lake.operators import (
     analytics,
     anomalies,
+    denominators,
+    dictionary,
     forecast,
     history,
     imputation,
@@ -467,3 +469,22 @@ def observation_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     merged = history.merge_observations(current, newest)
     again = publish_overwrite(merged, fresh_name("current_values"), fresh_dir(spark, "current-values"), [table_dir, location])
     return again.select(*history.CURRENT_VALUE_COLUMNS)
+
+
+def region_average_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Change of every region average since the previous extract, split by its causes."""
+    return history.region_average_drivers(_raw(spark, table_dir), _lookup(spark, table_dir))
+
+
+def indicator_denominators(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The size of the group behind each delivered figure of the newest extract."""
+    return denominators.indicator_denominators(_raw(spark, table_dir))
+
+
+def published_data_dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Describe the columns of the curated and the dashboard table, and write that as a table."""
+    curated = curated_metrics(spark, table_dir)
+    described = dictionary.data_dictionary(curated, "curated").unionByName(
+        dictionary.data_dictionary(released(spark, table_dir), "dashboard")
+    )
+    return publish_overwrite(described, fresh_name("data_dictionary"), fresh_dir(spark, "data-dictionary"), [table_dir])

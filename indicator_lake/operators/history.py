@@ -7,7 +7,7 @@ deliveries per observation with one aggregation each; rows are never collected p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,6 +15,7 @@ from indicator_lake.config import DEFAULT_LABELS, OBSERVATION_KEY, Labels
 from indicator_lake.functions import extract_ordinal, lenient_double
 from indicator_lake.functions.numbers import exact_mean
 from indicator_lake.operators.curate import curate_rows, extract_folders
+from indicator_lake.operators.rollups import rollup_eligible
 from indicator_lake.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
@@ -24,9 +25,8 @@ def all_extracts_curated(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return curate_rows(raw.select(*RAW_COLUMNS, *LINEAGE_COLUMNS), lookup, LINEAGE_COLUMNS)
 
 
-def extract_revision_diff(raw: DataFrame) -> DataFrame:
-    """Observations of the newest and the previous extract classified as added, removed,
-    changed or the same; repeated rows and versions of one month are averaged."""
+def newest_and_previous(raw: DataFrame) -> DataFrame:
+    """Rows of the two newest extracts, with ``_is_new`` for those of the newest."""
     # Rank the landed folders by ordinal (one row per folder, so the window is cheap) and keep
     # the folders of the newest and the previous extract month; a broadcast join tags raw rows
     # with the extract they belong to, and drops all other rows, without an ordinal per row.
@@ -41,10 +41,14 @@ def extract_revision_diff(raw: DataFrame) -> DataFrame:
             (F.col("_rank") == 1).alias("_is_new"),
         )
     )
-    tagged = raw.join(
-        F.broadcast(pair),
-        (raw["extract_year"] == pair["_y"]) & (raw["extract_month"] == pair["_m"]),
-    ).select(*OBSERVATION_KEY, "rate_percent", "_is_new")
+    on = (raw["extract_year"] == pair["_y"]) & (raw["extract_month"] == pair["_m"])
+    return raw.join(F.broadcast(pair), on).drop("_y", "_m")
+
+
+def extract_revision_diff(raw: DataFrame) -> DataFrame:
+    """Observations of the newest and the previous extract classified as added, removed,
+    changed or the same; repeated rows and versions of one month are averaged."""
+    tagged = newest_and_previous(raw).select(*OBSERVATION_KEY, "rate_percent", "_is_new")
     v = lenient_double("rate_percent")
     is_new, is_old = F.col("_is_new"), ~F.col("_is_new")
     per_key = (
@@ -173,3 +177,53 @@ def merge_observations(current: DataFrame | None, delivered: DataFrame) -> DataF
         F.max_by(payload, _precedence()).alias("_w")
     )
     return winners.select(*OBSERVATION_KEY, "_w.*").select(*cols)
+
+
+# Effects smaller than this are rounding.
+LEAST_EFFECT = 1e-6
+
+
+def region_average_drivers(raw: DataFrame, lookup: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Why each region's average moved since the previous extract: revised values or other areas.
+
+    For each indicator, period and region with finite values in both extracts, the change of the
+    plain average is split in two. ``revision_effect`` is the mean change of the areas that have a
+    value in both; ``coverage_effect`` is the rest, which comes from areas that gained or lost a
+    value and from repeated rows. Rows are reduced to one per area first.
+    """
+    rows = newest_and_previous(raw.select(*RAW_COLUMNS))
+    value, infinite = F.col("rate_percent_num"), F.lit(float("inf"))
+    rows = rollup_eligible(curate_rows(rows, lookup, ("_is_new",)), labels).where((value > -infinite) & (value < infinite))
+    sides = {"new": F.col("_is_new"), "old": ~F.col("_is_new")}
+    figures = [
+        f(F.when(chosen, value)).alias(f"{side}_{name}")
+        for side, chosen in sides.items()
+        for name, f in (("value", exact_mean), ("sum", F.sum), ("rows", F.count))
+    ]
+    keys = ("indicator_title", "data_year_title", "dsrip_region")
+    areas = rows.groupBy(*keys, "geographic_area").agg(*figures)
+    step = F.col("new_value") - F.col("old_value")
+
+    def settled(effect: Column) -> Column:
+        return F.when(F.abs(effect) < LEAST_EFFECT, 0.0).otherwise(effect)
+
+    regions = areas.groupBy(*keys).agg(
+        F.try_divide(F.sum("old_sum"), F.sum("old_rows")).alias("old_average"),
+        F.try_divide(F.sum("new_sum"), F.sum("new_rows")).alias("new_average"),
+        F.coalesce(F.avg(step), F.lit(0.0)).alias("_revision"),
+        F.count(F.when(step != 0, 1)).alias("areas_revised"),
+        F.count(F.when(F.col("old_rows") == 0, 1)).alias("areas_gained"),
+        F.count(F.when(F.col("new_rows") == 0, 1)).alias("areas_lost"),
+    )
+    change = F.col("new_average") - F.col("old_average")
+    return regions.where("old_average is not null and new_average is not null").select(
+        *keys,
+        "old_average",
+        "new_average",
+        settled(change).alias("change"),
+        settled(F.col("_revision")).alias("revision_effect"),
+        settled(change - F.col("_revision")).alias("coverage_effect"),
+        "areas_revised",
+        "areas_gained",
+        "areas_lost",
+    )
