@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from indicator_lake.llm.words import SHINGLE_WORDS, UNPUNCTUATED, Words, shingles, split_words, text_chunks
 
 SIMILARITY = 0.8
-RADIUS = 11
+RADIUS = 15
 BLOCKS = 4
 BLOCK_BITS = 16
 BLOCK_ITEMS = 2000
