@@ -97,8 +97,9 @@ class Items:
             rows = np.repeat(np.arange(len(prints)), high - low)
             at = np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - high, high - low)
             found.append(np.stack([rows, items[at]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pairs[np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]) <= RADIUS]
+        pairs = np.concatenate(found)
+        near = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]) <= RADIUS
+        return np.unique(pairs[near], axis=0)
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of two bags of shingles."""
