@@ -4,9 +4,11 @@ The newest extract is chosen over the whole raw table by numeric ``year * 100 +
 version and month spelling of that month is kept (a re-delivery under month ``3`` joins
 ``03``). The ordinal is computed once per distinct folder-value pair, not once per row: the
 two folder columns are reduced by a partial (map-side) aggregation to one row per landed
-folder, and the rows of the newest folders are kept by a broadcast left-semi join on the folder
-columns. On a folder-partitioned source that join prunes the main scan to the newest folders
-(dynamic partition pruning) before any data file is read.
+folder. The newest pairs are looked up first and then stand in the scan's filter as constants, so
+that a scan can skip all other rows, and no condition of a later step is tried on them.
+
+Rows of one extract lie together in storage, so few tasks read them. They are dealt out to all tasks
+before they are curated.
 
 The lookup join matches the exact area text. A repeated lookup key repeats the row, and an
 area with no match becomes its own region; both are reported by the quality jobs rather than
@@ -15,6 +17,9 @@ silently repaired here.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +29,8 @@ from indicator_lake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
 
-# The folder values that name an extract; the ordinal raises when either is NULL, so an equality
-# join on them loses no row.
+# The folder values that name an extract; the ordinal raises when either is NULL, so comparing
+# them loses no row.
 EXTRACT_KEY = ("extract_year", "extract_month")
 
 
@@ -55,12 +60,17 @@ def latest_folders(raw: DataFrame) -> DataFrame:
 
 
 def latest_extract(raw: DataFrame) -> DataFrame:
-    """Rows of ``raw`` whose extract ordinal equals the greatest one; raises on bad folders."""
-    # The broadcast side holds the spellings of one extract month, a handful of rows at most:
-    # it is bounded by the folders landed for a single month, whatever the data volume.
-    newest = F.broadcast(latest_folders(raw).toDF(*[f"_newest_{c}" for c in EXTRACT_KEY]))
-    on = [raw[c] == newest[f"_newest_{c}"] for c in EXTRACT_KEY]
-    return raw.join(newest, on, "left_semi")
+    """Rows of ``raw`` whose extract ordinal equals the greatest one; raises on bad folders.
+
+    The folder values are read at once: the spellings of one extract month, a handful at most.
+    """
+    pairs = [reduce(and_, (F.col(c) == pair[c] for c in EXTRACT_KEY)) for pair in latest_folders(raw).collect()]
+    return raw.where(reduce(or_, pairs, F.lit(False)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The raw rows dealt out to all tasks, those of one indicator and period together."""
+    return rows.repartition("indicator_title", "data_year_title")
 
 
 def attach_region(rows: DataFrame, lookup: DataFrame, broadcast_check: bool = True) -> DataFrame:
@@ -92,4 +102,4 @@ def curate_rows(raw: DataFrame, lookup: DataFrame, extra_columns: tuple[str, ...
 
 def curate(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """The curated table: the newest extract's rows with region, value and period fields."""
-    return curate_rows(latest_extract(raw.select(*RAW_COLUMNS)), lookup)
+    return curate_rows(spread(latest_extract(raw.select(*RAW_COLUMNS))), lookup)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicator_lake.config import DEFAULT_LABELS, Labels
-from indicator_lake.operators.curate import curate_rows
+from indicator_lake.operators.curate import curate_rows, spread
 from indicator_lake.operators.quality import prepublish_quality_report
 from indicator_lake.operators.rollups import dashboard
 from indicator_lake.plans.publish import (
@@ -97,7 +97,8 @@ def _lookup(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
 
 def _curated(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
     """The curated rows of the newest extract, which the catalog's partition names tell."""
-    return curate_rows(newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS), _lookup(spark, cfg))
+    newest = newest_extract_rows(spark, cfg.raw_table).select(*RAW_COLUMNS)
+    return curate_rows(spread(newest), _lookup(spark, cfg))
 
 
 def register_extracts(spark: SparkSession, cfg: RefreshConfig) -> None:
