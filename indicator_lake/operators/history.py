@@ -3,10 +3,15 @@
 An observation is one indicator for one area and period. Deliveries overlap: most values repeat
 from one extract to the next, some are revised, and indicators come and go. These jobs compare
 deliveries per observation with one aggregation each; rows are never collected per key.
+
+Jobs over the whole history deal its rows out by observation first, into as many parts as it has rows
+for, so that the memory of a task doesn't grow with the history.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,12 +19,22 @@ from pyspark.sql.window import Window
 from indicator_lake.config import DEFAULT_LABELS, OBSERVATION_KEY, Labels
 from indicator_lake.functions import extract_ordinal, lenient_double
 from indicator_lake.functions.numbers import exact_mean
-from indicator_lake.operators.curate import curate_rows, extract_folders
+from indicator_lake.operators.curate import EXTRACT_KEY, curate_rows, extract_folders
 from indicator_lake.operators.rollups import rollup_eligible
 from indicator_lake.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
 
+# Rows of the history that one task holds, on average.
+ROWS_PER_TASK = 500_000
+
+
+def by_observation(rows: DataFrame) -> DataFrame:
+    """The rows dealt out by observation, about ``ROWS_PER_TASK`` to a part."""
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism), *OBSERVATION_KEY)
+
+
 def all_extracts_curated(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every raw row curated (not only the newest extract), with its lineage columns."""
     return curate_rows(raw.select(*RAW_COLUMNS, *LINEAGE_COLUMNS), lookup, LINEAGE_COLUMNS)
@@ -109,14 +124,25 @@ def area_rank_change(raw: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFra
 
 def value_revision_history(raw: DataFrame) -> DataFrame:
     """Per observation over all extracts: first and last extract, extracts present, and how many
-    distinct values and texts it was delivered with."""
+    distinct values and texts it was delivered with.
+
+    An observation has few distinct texts, so they are counted as sets; counting them as Spark's
+    distinct counts would repeat every row three times.
+    """
+
+    def distinct(column: Column | str) -> Column:
+        return F.size(F.collect_set(column)).cast("long")
+
     ordinal = extract_ordinal()
-    return raw.groupBy(*OBSERVATION_KEY).agg(
+    # As text, NaN equals NaN; adding zero takes the sign from a negative zero.
+    value = (lenient_double("rate_percent") + F.lit(0.0)).cast("string")
+    rows = raw.select(*OBSERVATION_KEY, "rate_percent", *EXTRACT_KEY)
+    return by_observation(rows).groupBy(*OBSERVATION_KEY).agg(
         F.min(ordinal).alias("first_ordinal"),
         F.max(ordinal).alias("last_ordinal"),
-        F.count_distinct(ordinal).alias("extracts_present"),
-        F.count_distinct(lenient_double("rate_percent")).alias("distinct_values"),
-        F.count_distinct("rate_percent").alias("distinct_texts"),
+        distinct(ordinal).alias("extracts_present"),
+        distinct(value).alias("distinct_values"),
+        distinct("rate_percent").alias("distinct_texts"),
     )
 
 
