@@ -199,7 +199,7 @@ def merge_observations(current: DataFrame | None, delivered: DataFrame) -> DataF
     if current is not None:
         candidates = current.select(*cols).unionByName(candidates)
     payload = F.struct(*[F.col(c) for c in cols if c not in OBSERVATION_KEY])
-    winners = candidates.groupBy(*OBSERVATION_KEY).agg(
+    winners = by_observation(candidates).groupBy(*OBSERVATION_KEY).agg(
         F.max_by(payload, _precedence()).alias("_w")
     )
     return winners.select(*OBSERVATION_KEY, "_w.*").select(*cols)
