@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicator_lake.config import DEFAULT_LABELS, KEYS, Labels
 from indicator_lake.functions import series_name
@@ -101,9 +103,20 @@ def pivot_points(points: DataFrame, series: list[str]) -> DataFrame:
     """Trend points (one per year and series) pivoted to years as rows, one column per series.
 
     Each cell holds the single point of its year and series, so the result equals
-    ``year_series_pivot`` of the rows the points were computed from.
+    ``year_series_pivot`` of the rows the points were computed from. Each year's points are gathered
+    and laid out as one row, because Spark's ``pivot`` plans several expressions per column and
+    takes minutes to do so for tens of thousands of series.
     """
-    return points.groupBy("data_year_num").pivot("series_name", series).agg(F.first("value"))
+    columns = pa.schema([("data_year_num", pa.int32()), *((name, pa.float64()) for name in series)])
+
+    def lay_out(batches):
+        for batch in batches:
+            years = [{p["series_name"]: p["value"] for p in year["points"]} | {"data_year_num": year["data_year_num"]} for year in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(years, columns)
+
+    point = F.when(F.col("series_name").isNotNull(), F.struct("series_name", "value"))
+    schema = T.StructType([points.schema["data_year_num"], *(T.StructField(name, T.DoubleType()) for name in series)])
+    return points.groupBy("data_year_num").agg(F.collect_list(point).alias("points")).mapInArrow(lay_out, schema)
 
 
 def detail_rows(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import statistics
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from indicator_lake import jobs
 from indicator_lake.config import DEFAULT_LABELS, KEYS
@@ -172,3 +174,17 @@ def test_year_series_pivot_equals_direct_pivot_of_rows(spark, request, folder):
                 assert g[s] is None
             else:
                 assert g[s] == pytest.approx(w[s], nan_ok=True)
+
+
+def test_pivot_of_ten_thousand_series_takes_seconds(spark):
+    # Made-up points: series i has the value i + 0.5 in 2020 and none in 2021.
+    number = F.format_string("%05d", "id")
+    of_2020 = spark.range(10_000).select(
+        F.lit(2020).alias("data_year_num"), F.concat(F.lit("St. Area "), number).alias("series_name"), (F.col("id") + 0.5).alias("value")
+    )
+    points = of_2020.union(spark.sql("SELECT 2021, CAST(NULL AS string), 1.0D"))
+    series = [f"St. Area {i:05d}" for i in range(10_000)]
+    began = time.monotonic()
+    rows = {r[0]: tuple(r)[1:] for r in views.pivot_points(points, series).collect()}
+    assert time.monotonic() - began < 60
+    assert rows == {2020: tuple(i + 0.5 for i in range(10_000)), 2021: (None,) * 10_000}
