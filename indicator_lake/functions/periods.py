@@ -39,16 +39,16 @@ def period_bounds(title: Column | str) -> tuple[Column, Column]:
     return lo, hi
 
 
-def period_span(title: Column | str) -> Column:
+def period_span(title: Column | str, bounds: tuple[Column, Column] | None = None) -> Column:
     """Inclusive number of years of a range; 1 for anything else."""
-    lo, hi = period_bounds(title)
+    lo, hi = bounds or period_bounds(title)
     span = (hi.cast("long") - lo.cast("long") + F.lit(1)).try_cast("int")
     return F.when(period_is_range(title), span).otherwise(F.lit(1))
 
 
-def period_midpoint(title: Column | str) -> Column:
+def period_midpoint(title: Column | str, bounds: tuple[Column, Column] | None = None) -> Column:
     """Midpoint year of a range, truncated toward zero; otherwise the title as an integer."""
-    lo, hi = period_bounds(title)
+    lo, hi = bounds or period_bounds(title)
     # The sum of two ints fits a long; halving it in double is exact and the cast truncates.
     mid = ((lo.cast("long") + hi.cast("long")) / F.lit(2)).cast("int")
     return F.when(period_is_range(title), mid).otherwise(strict_int(title))
@@ -62,11 +62,16 @@ def period_type(title: Column | str, span: Column | None = None) -> Column:
     return F.when(period_is_range(title), of_range).otherwise(F.lit(SINGLE_YEAR))
 
 
-def period_columns(title: Column | str = "data_year_title") -> dict[str, Column]:
-    """The three typed period columns keyed by their published names."""
-    span = period_span(title)
+def period_columns(
+    title: Column | str = "data_year_title", bounds: tuple[Column, Column] | None = None
+) -> dict[str, Column]:
+    """The three typed period columns keyed by their published names.
+
+    ``bounds`` are columns that hold the title's ``period_bounds`` already, so that no field parses them again.
+    """
+    span = period_span(title, bounds)
     return {
-        "data_year_num": period_midpoint(title),
+        "data_year_num": period_midpoint(title, bounds),
         "data_year_span": span,
         "data_year_period_type": period_type(title, span),
     }

@@ -24,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from indicator_lake.functions import extract_ordinal, lenient_double, period_columns
+from indicator_lake.functions import (
+    extract_ordinal,
+    lenient_double,
+    period_bounds,
+    period_columns,
+    period_is_range,
+)
 from indicator_lake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 from indicator_lake.sources.dimensions import bounded_broadcast
 
@@ -84,20 +90,26 @@ def attach_region(rows: DataFrame, lookup: DataFrame, broadcast_check: bool = Tr
     return rows.join(lk, rows["geographic_area"] == lk["_lookup_area"], "left").drop("_lookup_area")
 
 
-def typed_columns() -> dict[str, Column]:
+def typed_columns(bounds: tuple[Column, Column] | None = None) -> dict[str, Column]:
     """Region fallback, numeric value and period columns appended by the curate step."""
     cols = {
         "dsrip_region": F.coalesce(F.col("lookup_region"), F.col("geographic_area")),
         "rate_percent_num": lenient_double("rate_percent"),
     }
-    cols.update(period_columns("data_year_title"))
+    cols.update(period_columns("data_year_title", bounds))
     return cols
 
 
 def curate_rows(raw: DataFrame, lookup: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Lookup join and typed columns over the given raw rows, without choosing an extract."""
-    joined = attach_region(raw, lookup).withColumns(typed_columns())
-    return joined.select(*CURATED_COLUMNS, *extra_columns)
+    """Lookup join and typed columns over the given raw rows, without choosing an extract.
+
+    The bounds of a period are columns of their own first, so that each is parsed once per row.
+    """
+    is_range = period_is_range("data_year_title")
+    first, last = (F.when(is_range, bound) for bound in period_bounds("data_year_title"))
+    joined = attach_region(raw, lookup).withColumns({"_first_year": first, "_last_year": last})
+    typed = joined.withColumns(typed_columns((F.col("_first_year"), F.col("_last_year"))))
+    return typed.select(*CURATED_COLUMNS, *extra_columns)
 
 
 def curate(raw: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from indicator_lake.operators import history
-from indicator_lake.operators.curate import latest_extract
-from indicator_lake.schemas import RAW_COLUMNS
+from indicator_lake.operators.curate import curate_rows, latest_extract
+from indicator_lake.schemas import LOOKUP_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from indicator_lake.workspace import fresh_dir
 
 
@@ -39,3 +39,10 @@ def test_revisions_count_equal_numbers_once(spark):
     found = history.value_revision_history(made_up(spark, 600)).collect()
     assert len(found) == 60
     assert {(r.first_ordinal, r.last_ordinal, r.extracts_present, r.distinct_values, r.distinct_texts) for r in found} == {(202503, 202603, 2, 3, 6)}
+
+
+def test_curating_parses_each_bound_of_a_period_once(spark, capsys):
+    raw = spark.createDataFrame([("Area",) * 13], RAW_SCHEMA)
+    curate_rows(raw, spark.createDataFrame([("Area", "Region")], LOOKUP_SCHEMA)).explain()
+    # Both bounds, a title that is a single year, and the value.
+    assert capsys.readouterr().out.count("regexp_extract(") == 4
